@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import curate as cur
-from claimlens.operators import reports, star
+from claimlens.operators import approx, profiling, quality, reports, star
 from claimlens.sources.tables import read_raw_claims
 
 
@@ -126,3 +126,64 @@ def revenue_dashboard_feed(spark: SparkSession, data_dir: str, publish_dir: str
         for name in ("provider_type", "state"):
             write_json_array(feeds.where(F.col("feed") == name).orderBy("rank"), "record", f"{publish_dir}/{name}.json")
     return feeds
+
+
+# Profiling -------------------------------------------------------------------
+
+
+def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.shape(read_raw_claims(spark, data_dir))
+
+
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.schema_table(read_raw_claims(spark, data_dir))
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_counts(read_raw_claims(spark, data_dir))
+
+
+def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.numeric_stats(read_raw_claims(spark, data_dir))
+
+
+def profile_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.text_stats(read_raw_claims(spark, data_dir))
+
+
+def profile_sample(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return profiling.sample(read_raw_claims(spark, data_dir), n)
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_rows(read_raw_claims(spark, data_dir))
+
+
+def provider_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.provider_attribute_conflicts(curated_claims(spark, data_dir))
+
+
+# Approximate aggregates ------------------------------------------------------
+
+
+def approx_payment_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.quantiles_by(
+        curated_claims(spark, data_dir), "provider_type", "avg_medicare_payment", {"p50": 0.5, "p90": 0.9}
+    )
+
+
+def approx_median_charge_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.quantiles_by(
+        curated_claims(spark, data_dir), "hcpcs_code", "avg_submitted_charge", {"median_charge": 0.5}
+    )
+
+
+def approx_distinct_procedures_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.distinct_by(curated_claims(spark, data_dir), "state", "hcpcs_code", "distinct_codes")
+
+
+def approx_top_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitters(curated_claims(spark, data_dir), "hcpcs_code", 0.01, "approx_rows")

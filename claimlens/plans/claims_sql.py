@@ -13,7 +13,10 @@ from __future__ import annotations
 
 def sql_round(expr: str, scale: int) -> str:
     """Half-up rounding of a double's shortest decimal form, in DuckDB."""
-    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 20)), {scale}) AS DOUBLE)"
+    return (
+        f"CASE WHEN isnan({expr}) OR isinf({expr}) THEN {expr} "
+        f"ELSE CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 20)), {scale}) AS DOUBLE) END"
+    )
 
 
 CLAIM_MEASURES_SQL = f"""
@@ -203,3 +206,61 @@ SELECT nullif(provider_type, '') AS provider_type, nullif(state, '') AS state, C
   {sql_round("sum(total_medicare_payment)", 2)} AS total_payment
 FROM ({CURATED_CLAIMS_SQL}) c GROUP BY 1, 2
 """
+
+
+# Raw column names and types, in table order, for the profiling statements.
+_RAW_COLUMNS = [
+    ("Rndrng_NPI", "bigint"), ("Rndrng_Prvdr_Last_Org_Name", "string"), ("Rndrng_Prvdr_First_Name", "string"),
+    ("Rndrng_Prvdr_MI", "string"), ("Rndrng_Prvdr_Crdntls", "string"), ("Rndrng_Prvdr_Ent_Cd", "string"),
+    ("Rndrng_Prvdr_St1", "string"), ("Rndrng_Prvdr_St2", "string"), ("Rndrng_Prvdr_City", "string"),
+    ("Rndrng_Prvdr_State_Abrvtn", "string"), ("Rndrng_Prvdr_State_FIPS", "string"), ("Rndrng_Prvdr_Zip5", "string"),
+    ("Rndrng_Prvdr_RUCA", "double"), ("Rndrng_Prvdr_RUCA_Desc", "string"), ("Rndrng_Prvdr_Cntry", "string"),
+    ("Rndrng_Prvdr_Type", "string"), ("Rndrng_Prvdr_Mdcr_Prtcptg_Ind", "string"), ("HCPCS_Cd", "string"),
+    ("HCPCS_Desc", "string"), ("HCPCS_Drug_Ind", "string"), ("Place_Of_Srvc", "string"), ("Tot_Benes", "bigint"),
+    ("Tot_Srvcs", "double"), ("Tot_Bene_Day_Srvcs", "bigint"), ("Avg_Sbmtd_Chrg", "double"),
+    ("Avg_Mdcr_Alowd_Amt", "double"), ("Avg_Mdcr_Pymt_Amt", "double"), ("Avg_Mdcr_Stdzd_Amt", "double"),
+]
+
+PROFILE_SHAPE_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows, CAST({len(_RAW_COLUMNS)} AS INTEGER) AS columns FROM raw_claims"
+
+PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM raw_claims"
+    for c, _ in _RAW_COLUMNS
+)
+
+PROFILE_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max "
+    f"FROM raw_claims"
+    for c, t in _RAW_COLUMNS
+    if t != "string"
+)
+
+PROFILE_TEXT_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values, min({c}) AS min, max({c}) AS max, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length FROM raw_claims"
+    for c, t in _RAW_COLUMNS
+    if t == "string"
+)
+
+_RAW_LIST = ", ".join(c for c, _ in _RAW_COLUMNS)
+
+DUPLICATE_RAW_ROWS_SQL = f"""
+SELECT {_RAW_LIST}, CAST(count(*) AS BIGINT) AS copies FROM raw_claims
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+PROVIDER_ATTRIBUTE_CONFLICTS_SQL = f"""
+SELECT provider_id, CAST(count(*) AS BIGINT) AS variants, CAST(sum(n) AS BIGINT) AS rows,
+  CAST(count(DISTINCT state) AS BIGINT) AS states, CAST(count(DISTINCT provider_type) AS BIGINT) AS types
+FROM (
+  SELECT provider_id, {_PROVIDER_COLS}, count(*) AS n FROM ({CURATED_CLAIMS_SQL}) c
+  GROUP BY provider_id, {_PROVIDER_COLS}
+) v GROUP BY provider_id HAVING count(*) >= 2
+"""
+
+APPROX_TOP_PROCEDURES_SQL = f"""
+SELECT hcpcs_code, CAST(count(*) AS BIGINT) AS approx_rows FROM ({CURATED_CLAIMS_SQL}) c
+GROUP BY hcpcs_code HAVING count(*) >= 0.01 * (SELECT count(*) FROM ({CURATED_CLAIMS_SQL}) t)
+"""
