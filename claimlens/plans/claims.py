@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import curate as cur
 from claimlens.operators import approx, profiling, quality, reports, star
+from claimlens.session import new_work_dir
 from claimlens.sources.tables import read_raw_claims
 
 
@@ -25,15 +26,14 @@ def claim_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows_by_reason(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Rejected raw rows counted by first failing reason.
 
-    With ``quarantine_path`` the rejected rows, with their reason, are first
-    written there as Parquet and the counts are taken from that copy, so the
-    quarantine and the report always agree.
+    The rejected rows, with their reason, are first written to
+    ``quarantine_path`` (by default a fresh folder under the shared work
+    root) and the counts are taken from that copy, so the quarantine and the
+    report always agree.
     """
-    rejected = cur.rejected_rows(read_raw_claims(spark, data_dir))
-    if quarantine_path:
-        rejected.write.mode("overwrite").parquet(quarantine_path)
-        rejected = spark.read.parquet(quarantine_path)
-    return cur.rejected_counts(rejected)
+    quarantine_path = quarantine_path or new_work_dir(spark, "quarantine")
+    cur.rejected_rows(read_raw_claims(spark, data_dir)).write.mode("overwrite").parquet(quarantine_path)
+    return cur.rejected_counts(spark.read.parquet(quarantine_path))
 
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -37,16 +38,16 @@ def build_session(app_name: str = "claimlens", master: str | None = None, **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+    """The shared folder for work files.
 
-    Raises when none is configured: jobs never fall back to a machine-local
-    temporary folder.
+    ``spark.checkpoint.dir`` when the cluster names one (or a checkpoint
+    folder set on the context); otherwise a ``_claimlens_work`` folder in the
+    session's table warehouse, which is shared storage wherever tables are.
+    Never a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the job's work files")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_claimlens_work")
     return root
 
 
