@@ -124,7 +124,7 @@ def revenue_dashboard_feed(spark: SparkSession, data_dir: str, publish_dir: str
         from claimlens.sources.sinks import write_json_array
 
         for name in ("provider_type", "state"):
-            write_json_array(feeds.where(F.col("feed") == name).orderBy("rank"), "record", f"{publish_dir}/{name}.json")
+            write_json_array(feeds.where(F.col("feed") == name), "record", "rank", f"{publish_dir}/{name}.json")
     return feeds
 
 

@@ -264,3 +264,8 @@ APPROX_TOP_PROCEDURES_SQL = f"""
 SELECT hcpcs_code, CAST(count(*) AS BIGINT) AS approx_rows FROM ({CURATED_CLAIMS_SQL}) c
 GROUP BY hcpcs_code HAVING count(*) >= 0.01 * (SELECT count(*) FROM ({CURATED_CLAIMS_SQL}) t)
 """
+
+PARTITIONED_CLAIMS_ROUNDTRIP_SQL = f"""
+SELECT * REPLACE (nullif(provider_type, '') AS provider_type, nullif(state, '') AS state)
+FROM ({CURATED_CLAIMS_SQL}) c
+"""

@@ -132,30 +132,32 @@ class ComparedModels:
 
 def compare_models(
     spark: SparkSession,
-    data_dir: str,
+    split: DataFrame,
     work_dir: str,
     run_log_seed: DataFrame | None = None,
     experiment: str = DEFAULT_EXPERIMENT,
+    fitted: dict[str, PipelineModel] | None = None,
 ) -> ComparedModels:
-    """Fit the three models, score the test rows, save each model and log one run per model.
+    """Fit the three models on the split's train rows, score its test rows, save and log them.
 
-    The metric rows are computed once and written with the run records, so
-    the run log, the saved models and the returned metrics agree.
+    Runs are appended to the log only after all three models are fitted,
+    scored and saved, so an interrupted comparison logs no finished run.
+    ``fitted`` supplies models already trained on this split.
     """
-    train_rows = _side(spark, data_dir, "train").count()
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    train_rows = train.count()
     records, uris, metric_rows = [], {}, []
     for name in models.MODEL_NAMES:
         start = dt.datetime.now(dt.timezone.utc)
-        model = fitted_model(spark, data_dir, name)
-        m = _metrics(spark, data_dir, name).first()
+        model = (fitted or {}).get(name) or models.fit(name, train)
+        m = models.regression_metrics(models.predict(model, test)).first()
         uri = os.path.join(work_dir, "models", f"{name}-{start.strftime('%Y%m%dT%H%M%S%f')}")
         models.save(model, uri)
         end = dt.datetime.now(dt.timezone.utc)
         uris[name] = uri
         metric_rows.append((name, m.r2, m.rmse, m.mae, train_rows, m.test_rows))
-        records.append(
-            RunRecord(experiment, name, start, end, m.r2, m.rmse, m.mae, train_rows, m.test_rows, uri)
-        )
+        records.append(RunRecord(experiment, name, start, end, m.r2, m.rmse, m.mae, train_rows, m.test_rows, uri))
     log_path = open_run_log(spark, os.path.join(work_dir, "run_log"), run_log_seed)
     append_runs(spark, log_path, records)
     metrics = spark.createDataFrame(
@@ -164,17 +166,24 @@ def compare_models(
     return ComparedModels(metrics, log_path, uris)
 
 
+def _compare_for_input(
+    spark: SparkSession, data_dir: str, work_dir: str, experiment: str = DEFAULT_EXPERIMENT
+) -> ComparedModels:
+    fitted = {name: fitted_model(spark, data_dir, name) for name in models.MODEL_NAMES}
+    split = train_test_split(spark, data_dir)
+    return compare_models(spark, split, work_dir, read_model_runs(spark, data_dir), experiment, fitted)
+
+
 def train_and_compare_models(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "train")
-    return compare_models(spark, data_dir, work_dir, read_model_runs(spark, data_dir)).metrics
+    return _compare_for_input(spark, data_dir, work_dir).metrics
 
 
 def run_log_append(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, experiment: str = DEFAULT_EXPERIMENT
 ) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "runlog")
-    compared = compare_models(spark, data_dir, work_dir, read_model_runs(spark, data_dir), experiment)
-    return read_run_log(spark, compared.run_log_path)
+    return read_run_log(spark, _compare_for_input(spark, data_dir, work_dir, experiment).run_log_path)
 
 
 def _metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
