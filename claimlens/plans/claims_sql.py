@@ -269,3 +269,8 @@ PARTITIONED_CLAIMS_ROUNDTRIP_SQL = f"""
 SELECT * REPLACE (nullif(provider_type, '') AS provider_type, nullif(state, '') AS state)
 FROM ({CURATED_CLAIMS_SQL}) c
 """
+
+CURATED_REVENUE_BY_STATE_SQL = f"""
+SELECT state, CAST(count(*) AS BIGINT) AS rows, {sql_round("sum(total_medicare_payment)", 2)} AS total_payment
+FROM ({CURATED_CLAIMS_SQL}) c GROUP BY state
+"""
