@@ -187,3 +187,20 @@ def approx_distinct_procedures_by_state(spark: SparkSession, data_dir: str) -> D
 
 def approx_top_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_hitters(curated_claims(spark, data_dir), "hcpcs_code", 0.01, "approx_rows")
+
+
+def profile_raw_claims(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Profile the raw claims before curation.
+
+    Writes the shape, five untruncated sample rows, numeric statistics and
+    text statistics under ``report_dir`` (by default a fresh folder under
+    the shared work root) and returns one row per column with its position,
+    SQL type, null count and non-null count, all from one pass.
+    """
+    report_dir = report_dir or new_work_dir(spark, "profile")
+    raw = read_raw_claims(spark, data_dir)
+    profiling.shape(raw).write.mode("overwrite").parquet(f"{report_dir}/shape")
+    profiling.sample(raw, 5).write.mode("overwrite").parquet(f"{report_dir}/sample")
+    profiling.numeric_stats(raw).write.mode("overwrite").parquet(f"{report_dir}/numeric_stats")
+    profiling.text_stats(raw).write.mode("overwrite").parquet(f"{report_dir}/text_stats")
+    return profiling.null_counts(raw, with_schema=True)

@@ -274,3 +274,10 @@ CURATED_REVENUE_BY_STATE_SQL = f"""
 SELECT state, CAST(count(*) AS BIGINT) AS rows, {sql_round("sum(total_medicare_payment)", 2)} AS total_payment
 FROM ({CURATED_CLAIMS_SQL}) c GROUP BY state
 """
+
+PROFILE_RAW_CLAIMS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, CAST(count({c}) AS BIGINT) AS non_null_count "
+    f"FROM raw_claims"
+    for i, (c, t) in enumerate(_RAW_COLUMNS)
+)
