@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import schemas
+from claimlens.session import ensure_checkpoint_dir
 
 MODEL_NAMES = ["linear_regression", "random_forest", "gradient_boosting"]
 SEED = 42
@@ -56,6 +57,7 @@ def estimator(name: str, trees: int = TREES, max_depth: int = MAX_DEPTH, learnin
             seed=SEED,
             lossType="squared",
             subsamplingRate=1.0,
+            checkpointInterval=10,
             featureSubsetStrategy="all",
             **common,
         )
@@ -63,6 +65,14 @@ def estimator(name: str, trees: int = TREES, max_depth: int = MAX_DEPTH, learnin
 
 
 def fit(name: str, train: DataFrame, **params) -> PipelineModel:
+    """Fit the named model on ``train``.
+
+    A reliable checkpoint folder is made sure of first: the tree learners
+    checkpoint their intermediate RDDs every ``checkpointInterval`` (10)
+    iterations, so a lost executor costs at most ten stages of recompute
+    instead of the whole boosting lineage.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
     return Pipeline(stages=[_assembler(), estimator(name, **params)]).fit(train)
 
 
@@ -129,7 +139,8 @@ class SavedModel:
 
 
 def save(model: PipelineModel, uri: str) -> SavedModel:
-    model.write().overwrite().save(uri)
+    """Save to ``uri``, which must not exist yet; saved models are never overwritten."""
+    model.write().save(uri)
     return SavedModel(type(final_stage(model)).__name__, uri)
 
 

@@ -236,3 +236,68 @@ def dashboard_feed(feed: str, ranked: DataFrame, label_col: str) -> DataFrame:
         short_label(label_col).alias("short_label"),
         record.alias("record"),
     )
+
+
+def provider_type_share_by_state(curated: DataFrame) -> DataFrame:
+    """Each provider type's payment and its share of its state's payment, by the rows' own values.
+
+    The state total is a window over the (state, type) aggregates, whose
+    row count is bounded by states times types, never over the claims.
+    """
+    grouped = curated.groupBy("state", "provider_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_medicare_payment").alias("_pay")
+    )
+    state_total = F.sum("_pay").over(Window.partitionBy("state"))
+    return grouped.select(
+        "state",
+        "provider_type",
+        "rows",
+        money_round("_pay", 2).alias("total_payment"),
+        F.round(F.try_divide(F.col("_pay"), state_total), 4).alias("share_of_state"),
+    )
+
+
+def charge_to_allowed_by_procedure(curated: DataFrame) -> DataFrame:
+    """How far submitted charges run above allowed amounts, per procedure code.
+
+    The weighted ratio weighs each row by its services: total allowed over
+    total charged, over rows where both averages and services are known.
+    """
+    both = (
+        F.col("avg_medicare_allowed").isNotNull()
+        & F.col("avg_submitted_charge").isNotNull()
+        & F.col("total_services").isNotNull()
+    )
+    grouped = curated.groupBy("hcpcs_code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.try_divide(F.col("avg_medicare_allowed"), F.col("avg_submitted_charge"))).alias("mean_allowed_ratio"),
+        F.sum(F.when(both, F.col("avg_medicare_allowed") * F.col("total_services"))).alias("_allowed"),
+        F.sum(F.when(both, F.col("avg_submitted_charge") * F.col("total_services"))).alias("_charged"),
+    )
+    return grouped.select(
+        "hcpcs_code",
+        "rows",
+        "mean_allowed_ratio",
+        F.try_divide(F.col("_allowed"), F.col("_charged")).alias("weighted_allowed_ratio"),
+    )
+
+
+def standardized_payment_gap_by_state(curated: DataFrame) -> DataFrame:
+    """Actual against geography-standardised payment per state (services-weighted totals).
+
+    A ratio above 1 means the state's payments run above the national
+    standard for the same services.
+    """
+    both = F.col("avg_medicare_payment").isNotNull() & F.col("avg_standardized_amount").isNotNull()
+    grouped = curated.groupBy("state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(both, F.col("total_services") * F.col("avg_medicare_payment"))).alias("_paid"),
+        F.sum(F.when(both, F.col("total_services") * F.col("avg_standardized_amount"))).alias("_standard"),
+    )
+    return grouped.select(
+        "state",
+        "rows",
+        money_round("_paid", 2).alias("paid"),
+        money_round("_standard", 2).alias("standardized"),
+        F.round(F.try_divide(F.col("_paid"), F.col("_standard")), 4).alias("paid_to_standard"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimlens.operators import curate as cur
 from claimlens.operators import approx, profiling, quality, reports, star
 from claimlens.session import new_work_dir
+from claimlens.sources.sinks import write_dataset
 from claimlens.sources.tables import read_raw_claims
 
 
@@ -26,14 +27,14 @@ def claim_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows_by_reason(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Rejected raw rows counted by first failing reason.
 
-    The rejected rows, with their reason, are first written to
-    ``quarantine_path`` (by default a fresh folder under the shared work
-    root) and the counts are taken from that copy, so the quarantine and the
-    report always agree.
+    The rejected rows, with their reason, are first written as a new
+    version of the quarantine dataset at ``quarantine_path`` (by default a
+    fresh folder under the shared work root) and the counts are taken from
+    that copy, so the quarantine and the report always agree.
     """
     quarantine_path = quarantine_path or new_work_dir(spark, "quarantine")
-    cur.rejected_rows(read_raw_claims(spark, data_dir)).write.mode("overwrite").parquet(quarantine_path)
-    return cur.rejected_counts(spark.read.parquet(quarantine_path))
+    written = write_dataset(cur.rejected_rows(read_raw_claims(spark, data_dir)), quarantine_path)
+    return cur.rejected_counts(spark.read.parquet(written))
 
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +113,9 @@ def claims_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_dashboard_feed(spark: SparkSession, data_dir: str, publish_dir: str | None = None) -> DataFrame:
     """Both dashboard revenue feeds as ranked chart records.
 
-    With ``publish_dir`` each feed is also written there as a JSON array
-    file (``provider_type.json``, ``state.json``): ten records per feed, so
-    one task writes each.
+    With ``publish_dir`` each feed is also published there as a JSON array
+    (a new version under ``provider_type`` and ``state``): ten records per
+    feed, so one task writes each.
     """
     rollup = reports.provider_rollup(curated_claims(spark, data_dir))
     by_type = reports.dashboard_feed("provider_type", reports.revenue_top(rollup, "provider_type"), "provider_type")
@@ -124,7 +125,7 @@ def revenue_dashboard_feed(spark: SparkSession, data_dir: str, publish_dir: str
         from claimlens.sources.sinks import write_json_array
 
         for name in ("provider_type", "state"):
-            write_json_array(feeds.where(F.col("feed") == name), "record", "rank", f"{publish_dir}/{name}.json")
+            write_json_array(feeds.where(F.col("feed") == name), "record", "rank", f"{publish_dir}/{name}")
     return feeds
 
 
@@ -199,8 +200,23 @@ def profile_raw_claims(spark: SparkSession, data_dir: str, report_dir: str | Non
     """
     report_dir = report_dir or new_work_dir(spark, "profile")
     raw = read_raw_claims(spark, data_dir)
-    profiling.shape(raw).write.mode("overwrite").parquet(f"{report_dir}/shape")
-    profiling.sample(raw, 5).write.mode("overwrite").parquet(f"{report_dir}/sample")
-    profiling.numeric_stats(raw).write.mode("overwrite").parquet(f"{report_dir}/numeric_stats")
-    profiling.text_stats(raw).write.mode("overwrite").parquet(f"{report_dir}/text_stats")
+    write_dataset(profiling.shape(raw), f"{report_dir}/shape")
+    write_dataset(profiling.sample(raw, 5), f"{report_dir}/sample")
+    write_dataset(profiling.numeric_stats(raw), f"{report_dir}/numeric_stats")
+    write_dataset(profiling.text_stats(raw), f"{report_dir}/text_stats")
     return profiling.null_counts(raw, with_schema=True)
+
+
+# Further reports -------------------------------------------------------------
+
+
+def provider_type_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.provider_type_share_by_state(curated_claims(spark, data_dir))
+
+
+def charge_to_allowed_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.charge_to_allowed_by_procedure(curated_claims(spark, data_dir))
+
+
+def standardized_payment_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.standardized_payment_gap_by_state(curated_claims(spark, data_dir))

@@ -281,3 +281,35 @@ PROFILE_RAW_CLAIMS_SQL = "\nUNION ALL\n".join(
     f"FROM raw_claims"
     for i, (c, t) in enumerate(_RAW_COLUMNS)
 )
+
+PROVIDER_TYPE_SHARE_BY_STATE_SQL = f"""
+SELECT state, provider_type, rows, {sql_round("pay", 2)} AS total_payment,
+  {sql_round("pay / nullif(sum(pay) OVER (PARTITION BY state), 0)", 4)} AS share_of_state
+FROM (
+  SELECT state, provider_type, CAST(count(*) AS BIGINT) AS rows, sum(total_medicare_payment) AS pay
+  FROM ({CURATED_CLAIMS_SQL}) c GROUP BY state, provider_type
+) g
+"""
+
+CHARGE_TO_ALLOWED_BY_PROCEDURE_SQL = f"""
+SELECT hcpcs_code, CAST(count(*) AS BIGINT) AS rows,
+  avg(avg_medicare_allowed / nullif(avg_submitted_charge, 0)) AS mean_allowed_ratio,
+  sum(avg_medicare_allowed * total_services) FILTER (WHERE avg_medicare_allowed IS NOT NULL
+      AND avg_submitted_charge IS NOT NULL AND total_services IS NOT NULL)
+  / nullif(sum(avg_submitted_charge * total_services) FILTER (WHERE avg_medicare_allowed IS NOT NULL
+      AND avg_submitted_charge IS NOT NULL AND total_services IS NOT NULL), 0) AS weighted_allowed_ratio
+FROM ({CURATED_CLAIMS_SQL}) c GROUP BY hcpcs_code
+"""
+
+STANDARDIZED_PAYMENT_GAP_BY_STATE_SQL = f"""
+SELECT state, rows, {sql_round("paid", 2)} AS paid, {sql_round("standard", 2)} AS standardized,
+  {sql_round("paid / nullif(standard, 0)", 4)} AS paid_to_standard
+FROM (
+  SELECT state, CAST(count(*) AS BIGINT) AS rows,
+    sum(total_services * avg_medicare_payment) FILTER (WHERE avg_medicare_payment IS NOT NULL
+      AND avg_standardized_amount IS NOT NULL) AS paid,
+    sum(total_services * avg_standardized_amount) FILTER (WHERE avg_medicare_payment IS NOT NULL
+      AND avg_standardized_amount IS NOT NULL) AS standard
+  FROM ({CURATED_CLAIMS_SQL}) c GROUP BY state
+) g
+"""

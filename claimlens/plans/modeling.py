@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -152,7 +153,7 @@ def compare_models(
         start = dt.datetime.now(dt.timezone.utc)
         model = (fitted or {}).get(name) or models.fit(name, train)
         m = models.regression_metrics(models.predict(model, test)).first()
-        uri = os.path.join(work_dir, "models", f"{name}-{start.strftime('%Y%m%dT%H%M%S%f')}")
+        uri = os.path.join(work_dir, "models", f"{name}-{start.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}")
         models.save(model, uri)
         end = dt.datetime.now(dt.timezone.utc)
         uris[name] = uri
@@ -215,7 +216,7 @@ def model_save_reload(spark: SparkSession, data_dir: str, work_dir: str | None =
     parts = []
     for name in models.MODEL_NAMES:
         before = fitted_model(spark, data_dir, name)
-        uri = os.path.join(work_dir, name)
+        uri = os.path.join(work_dir, "models", f"{name}-{uuid.uuid4().hex}")
         models.save(before, uri)
         after = PipelineModel.read().session(fresh).load(uri)
         both = models.predict(before, test).withColumnRenamed("prediction", "prediction_before")

@@ -1,11 +1,12 @@
 """Publishing: curated Parquet (flat and partitioned), the star files, and the warehouse tables.
 
-Layout under a publish folder::
+Layout under a publish folder (each dataset is a root of versions, see
+``claimlens.sources.versions``; a publish adds one new version to each)::
 
-    curated/                         flat curated Parquet
-    curated_by_type_state/           provider_type=.../state=.../part-*.parquet
-    star/dim_provider, star/dim_procedure, star/fact_claims
-    _report/                         row and column counts of the curated table
+    curated/v=.../                   flat curated Parquet
+    curated_by_type_state/v=.../     provider_type=.../state=.../part-*.parquet
+    star/dim_provider/v=..., star/dim_procedure/v=..., star/fact_claims/v=...
+    _report/v=.../                   row and column counts of the curated table
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from claimlens import schemas
 from claimlens.operators import curate, star
 from claimlens.session import new_work_dir
 from claimlens.sources.rawcsv import read_csv_inferred, read_csv_typed, write_csv
-from claimlens.sources.sinks import read_partitioned, write_parquet, write_partitioned
+from claimlens.sources.sinks import read_dataset, read_partitioned, write_dataset, write_partitioned
 from claimlens.sources.tables import read_raw_claims
+from claimlens.sources.versions import current_version, new_version
 
 WAREHOUSE_DATABASE = "claims_warehouse"
 
@@ -45,22 +47,27 @@ def publish_curated(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFr
     same write) and every other output is derived from the written copy, so
     the raw input is scanned once and all outputs agree.
     """
-    spark.sparkContext.setJobDescription("publish curated claims")
     seen = Observation("curated")
     curated = curate.curate(raw).observe(seen, F.count(F.lit(1)).alias("rows"))
-    write_parquet(curated, curated_path(out_dir))
-    published = spark.read.schema(schemas.CURATED_SCHEMA).parquet(curated_path(out_dir))
+    written = write_dataset(curated, curated_path(out_dir))
+    published = spark.read.schema(schemas.CURATED_SCHEMA).parquet(written)
     write_partitioned(published, partitioned_path(out_dir), schemas.PARTITION_KEYS)
-    write_parquet(star.dim_provider(published), star_path(out_dir, "dim_provider"))
-    write_parquet(star.dim_procedure(published), star_path(out_dir, "dim_procedure"))
-    write_parquet(star.fact_claims(published), star_path(out_dir, "fact_claims"))
-    report = spark.createDataFrame(
-        [(int(seen.get["rows"]), len(published.columns))], "rows bigint, columns int"
-    )
-    write_parquet(report, os.path.join(out_dir, "_report"))
+    write_dataset(star.dim_provider(published), star_path(out_dir, "dim_provider"))
+    write_dataset(star.dim_procedure(published), star_path(out_dir, "dim_procedure"))
+    write_dataset(star.fact_claims(published), star_path(out_dir, "fact_claims"))
+    report = spark.createDataFrame([(int(seen.get["rows"]), len(published.columns))], "rows bigint, columns int")
+    write_dataset(report, os.path.join(out_dir, "_report"))
     return published
 
 
+def read_curated(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_dataset(spark, curated_path(out_dir), schemas.CURATED_SCHEMA)
+
+
+def read_star(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    return read_dataset(spark, star_path(out_dir, table))
+
+
 def curate_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_work_dir(spark, "publish")
     return publish_curated(spark, read_raw_claims(spark, data_dir), out_dir)
@@ -76,16 +83,16 @@ def partitioned_claims_roundtrip(spark: SparkSession, data_dir: str, out_dir: st
 
 def raw_csv_roundtrip(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Land the raw claims as CSV with a header and read them back by header name, typed."""
-    raw_dir = raw_dir or new_work_dir(spark, "rawcsv")
-    write_csv(read_raw_claims(spark, data_dir), raw_dir)
-    return read_csv_typed(spark, raw_dir, schemas.RAW_SCHEMA)
+    landed = new_version(raw_dir or new_work_dir(spark, "rawcsv"))
+    write_csv(read_raw_claims(spark, data_dir), landed)
+    return read_csv_typed(spark, landed, schemas.RAW_SCHEMA)
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Land the raw claims as CSV and scan them back with types inferred from the data."""
-    raw_dir = raw_dir or new_work_dir(spark, "rawcsv")
-    write_csv(read_raw_claims(spark, data_dir), raw_dir)
-    return read_csv_inferred(spark, raw_dir)
+    landed = new_version(raw_dir or new_work_dir(spark, "rawcsv"))
+    write_csv(read_raw_claims(spark, data_dir), landed)
+    return read_csv_inferred(spark, landed)
 
 
 # Warehouse -------------------------------------------------------------------
@@ -98,8 +105,9 @@ def _compatible(declared: T.DataType, found: T.DataType) -> bool:
     return isinstance(declared, T.LongType) and isinstance(found, widening)
 
 
-def check_star_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The file's rows under the declared schema; raises on a missing or incompatible column."""
+def check_star_file(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The current version's rows under the declared schema; raises on a missing or incompatible column."""
+    path = current_version(spark, root)
     df = spark.read.parquet(path)
     found = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -118,9 +126,10 @@ def load_warehouse(
 ) -> DataFrame:
     """Validate all three star files, then drop, recreate and load each table.
 
-    No table is touched until every file has passed its check. Tables are
-    Parquet tables at fixed locations under ``table_dir``; ``INSERT
-    OVERWRITE`` replaces their rows.
+    No table is touched until every file has passed its check. Each load
+    creates the table empty, with its declared schema, at a new location
+    under ``table_dir`` and inserts all rows of its file, so the new table
+    replaces the old one without any files being deleted.
     """
     checked = {name: check_star_file(spark, os.path.join(star_dir, name), s) for name, s in schemas.STAR_SCHEMAS.items()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -128,10 +137,10 @@ def load_warehouse(
     for name, rows in checked.items():
         table = f"{database}.{name}"
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.STAR_SCHEMAS[name].fields)
-        location = os.path.join(table_dir, name)
+        location = new_version(os.path.join(table_dir, name))
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{location}'")
-        rows.write.insertInto(table, overwrite=True)
+        rows.write.insertInto(table)
         counts.append((name, spark.table(table).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

@@ -28,6 +28,7 @@ from claimlens.plans import ingest, publish
 from claimlens.plans.modeling import compare_models
 from claimlens.session import new_work_dir
 from claimlens.sources.tables import read_claim_pages, read_model_runs
+from claimlens.sources.versions import exists
 
 STAGES = ["ingest", "curate", "load", "train"]
 STATE_SCHEMA = "stage string, position int, status string, rows bigint, finished_at timestamp"
@@ -39,7 +40,7 @@ def _state_path(refresh_dir: str) -> str:
 
 def succeeded_stages(spark: SparkSession, refresh_dir: str) -> set[str]:
     path = _state_path(refresh_dir)
-    if not ingest._exists(spark, path):
+    if not exists(spark, path):
         return set()
     state = spark.read.schema(STATE_SCHEMA).parquet(path)
     latest = state.groupBy("stage").agg(F.max_by("status", "finished_at").alias("status"))
@@ -62,7 +63,7 @@ def _stage_actions(spark: SparkSession, data_dir: str, refresh_dir: str, experim
     def run_curate() -> int:
         raw = ingest.read_landed(spark, raw_dir).drop("record_offset")
         publish.publish_curated(spark, raw, out_dir)
-        return spark.read.parquet(publish.curated_path(out_dir)).count()
+        return publish.read_curated(spark, out_dir).count()
 
     def run_load() -> int:
         counts = publish.load_warehouse(spark, os.path.join(out_dir, "star"), os.path.join(refresh_dir, "tables"))
@@ -130,9 +131,9 @@ def refreshed_tables(spark: SparkSession, refresh_dir: str) -> dict[str, DataFra
     out_dir = os.path.join(refresh_dir, "published")
     tables = {
         "raw": ingest.read_landed(spark, os.path.join(refresh_dir, "raw")),
-        "curated": spark.read.parquet(publish.curated_path(out_dir)),
+        "curated": publish.read_curated(spark, out_dir),
     }
     for name in schemas.STAR_SCHEMAS:
-        tables[name] = spark.read.parquet(publish.star_path(out_dir, name))
+        tables[name] = publish.read_star(spark, out_dir, name)
     return tables
 

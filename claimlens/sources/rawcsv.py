@@ -25,8 +25,9 @@ _COMMON = {
 _NULL_MARKER = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).options(**_COMMON).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files into the new folder ``path`` (an existing folder is an error)."""
+    df.write.options(**_COMMON).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:

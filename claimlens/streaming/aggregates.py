@@ -3,8 +3,8 @@
 Both keep one small state row per group (a state code, an experiment) in
 the state store, with no watermark: late records are never dropped, and
 the groups are few, so the state stays small however long the stream runs.
-Each micro-batch rewrites the complete result table, which makes a replayed
-batch harmless.
+Each micro-batch publishes the complete result as a new version of the
+result dataset, so a replayed batch only adds an identical version.
 """
 
 from __future__ import annotations
@@ -18,15 +18,16 @@ from claimlens import schemas
 from claimlens.operators import curate
 from claimlens.operators.runs import finished, usable_r2
 from claimlens.session import new_work_dir
+from claimlens.sources.sinks import read_dataset, write_dataset
 from claimlens.sources.tables import table_path
 from claimlens.streaming.common import run_until_caught_up, stream_parquet
 
 
-def _overwrite_with(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _publish_to(root: str):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_dataset(batch, root)
 
-    return write
+    return publish
 
 
 def running_revenue_by_state(
@@ -40,9 +41,9 @@ def running_revenue_by_state(
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("total_medicare_payment").alias("payment_sum"))
     )
     out = os.path.join(work_dir, "revenue_by_state")
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_overwrite_with(out))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_publish_to(out))
     run_until_caught_up(writer, os.path.join(work_dir, "checkpoint_revenue"))
-    return spark.read.parquet(out).select("state", "rows", F.round("payment_sum", 2).alias("total_payment"))
+    return read_dataset(spark, out).select("state", "rows", F.round("payment_sum", 2).alias("total_payment"))
 
 
 def stream_revenue_by_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -61,9 +62,9 @@ def run_leaderboard(
         .agg(F.max(F.struct("r2", "start_time", "run_id", "model")).alias("best"))
     )
     out = os.path.join(work_dir, "leaderboard")
-    writer = best.writeStream.outputMode("complete").foreachBatch(_overwrite_with(out))
+    writer = best.writeStream.outputMode("complete").foreachBatch(_publish_to(out))
     run_until_caught_up(writer, os.path.join(work_dir, "checkpoint_leaderboard"))
-    return spark.read.parquet(out).select(
+    return read_dataset(spark, out).select(
         "experiment_name",
         F.col("best.run_id").alias("run_id"),
         F.col("best.model").alias("model"),

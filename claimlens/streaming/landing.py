@@ -1,13 +1,13 @@
 """Continuous landing of page responses and incremental curation of the landed records.
 
-Landing keeps two append-only logs, one folder per micro-batch:
+Landing keeps append-only logs, one folder per micro-batch attempt:
 
-    pages/batch_id=N     request_offset, fetched_at   (every usable page version seen)
-    records/batch_id=N   request_offset, fetched_at, record_offset, 28 raw columns
-    quarantine/batch_id=N  failed tries
+    pages/batch_id=N/attempt=A       request_offset, fetched_at (every usable page version seen)
+    records/batch_id=N/attempt=A     request_offset, fetched_at, record_offset, 28 raw columns
+    quarantine/batch_id=N/attempt=A  failed tries
 
-A micro-batch overwrites only its own folders, so a batch replayed after a
-failure rewrites the same files instead of adding copies. The current
+A batch replayed after a failure writes a new attempt; readers take one
+complete attempt per batch, so replays never add copies. The current
 landed table is read on demand: for each offset, the records of its latest
 page version by ``fetched_at``. A later response thus replaces an offset's
 records (an empty array removes them), and an older one arriving late
@@ -33,6 +33,7 @@ from claimlens.operators import curate
 from claimlens.session import new_work_dir
 from claimlens.sources import pages as pg
 from claimlens.sources.tables import table_path
+from claimlens.sources.versions import complete_batches, new_attempt
 from claimlens.streaming.common import run_until_caught_up, stream_parquet
 
 RECORDS_LOG_SCHEMA = T.StructType(
@@ -48,14 +49,13 @@ PAGES_LOG_SCHEMA = "request_offset bigint, fetched_at timestamp"
 
 def _land_batch(land_dir: str):
     def land(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch_id={batch_id}"
-        pg.failed_tries(batch).write.mode("overwrite").parquet(os.path.join(land_dir, "quarantine", folder))
+        pg.failed_tries(batch).write.parquet(new_attempt(os.path.join(land_dir, "quarantine"), batch_id))
         latest = pg.latest_usable(batch)
-        latest.select("request_offset", "fetched_at").write.mode("overwrite").parquet(
-            os.path.join(land_dir, "pages", folder)
-        )
         records = pg.explode_records(latest, keep=["request_offset", "fetched_at"])
-        records.write.mode("overwrite").parquet(os.path.join(land_dir, "records", folder))
+        # Records first, the page index last: a page version is only listed
+        # once its records are durable.
+        records.write.parquet(new_attempt(os.path.join(land_dir, "records"), batch_id))
+        latest.select("request_offset", "fetched_at").write.parquet(new_attempt(os.path.join(land_dir, "pages"), batch_id))
 
     return land
 
@@ -67,18 +67,21 @@ def land_page_stream(spark: SparkSession, pages_path: str, land_dir: str, max_fi
     run_until_caught_up(writer, os.path.join(land_dir, "checkpoint"))
 
 
+def _read_log(spark: SparkSession, root: str, schema) -> DataFrame:
+    paths = complete_batches(spark, root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def latest_page_versions(spark: SparkSession, land_dir: str) -> DataFrame:
-    pages = spark.read.schema(PAGES_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(
-        os.path.join(land_dir, "pages")
-    )
+    pages = _read_log(spark, os.path.join(land_dir, "pages"), PAGES_LOG_SCHEMA)
     return pages.groupBy("request_offset").agg(F.max("fetched_at").alias("fetched_at"))
 
 
 def landed_records(spark: SparkSession, land_dir: str) -> DataFrame:
     """The current landed table: records of each offset's latest page version."""
-    records = spark.read.schema(RECORDS_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(
-        os.path.join(land_dir, "records")
-    )
+    records = _read_log(spark, os.path.join(land_dir, "records"), RECORDS_LOG_SCHEMA)
     current = records.join(latest_page_versions(spark, land_dir), ["request_offset", "fetched_at"], "left_semi")
     return current.select("record_offset", *schemas.RAW_NAMES)
 
@@ -100,10 +103,16 @@ def curate_landed_stream(spark: SparkSession, land_dir: str, curated_dir: str) -
 
 
 def curated_landed(spark: SparkSession, land_dir: str, curated_dir: str) -> DataFrame:
-    """Curated rows of the current landed records: latest page versions, passing rows only."""
+    """Curated rows of the current landed records: latest page versions, passing rows only.
+
+    The curation stream reads every attempt folder, so a replayed landing
+    batch can appear twice in the curated log with identical rows; one copy
+    per (record_offset, page version) is kept.
+    """
     log = spark.read.parquet(os.path.join(curated_dir, "log"))
     current = log.join(latest_page_versions(spark, land_dir), ["request_offset", "fetched_at"], "left_semi")
-    return current.where(F.col("passes")).select("record_offset", *schemas.CURATED_NAMES)
+    current = current.where(F.col("passes")).dropDuplicates(["record_offset", "request_offset", "fetched_at"])
+    return current.select("record_offset", *schemas.CURATED_NAMES)
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from compare import assert_same_rows, duckdb_rows
 
 from claimlens.plans import claims, claims_sql
+from claimlens.sources.sinks import read_dataset
 
 CASES = [
     (claims.claim_measures, claims_sql.CLAIM_MEASURES_SQL),
@@ -29,6 +30,9 @@ CASES = [
     (claims.procedure_charge_spread, claims_sql.PROCEDURE_CHARGE_SPREAD_SQL),
     (claims.charge_histogram, claims_sql.CHARGE_HISTOGRAM_SQL),
     (claims.claims_partition_counts, claims_sql.CLAIMS_PARTITION_COUNTS_SQL),
+    (claims.provider_type_share_by_state, claims_sql.PROVIDER_TYPE_SHARE_BY_STATE_SQL),
+    (claims.charge_to_allowed_by_procedure, claims_sql.CHARGE_TO_ALLOWED_BY_PROCEDURE_SQL),
+    (claims.standardized_payment_gap_by_state, claims_sql.STANDARDIZED_PAYMENT_GAP_BY_STATE_SQL),
 ]
 
 
@@ -54,4 +58,4 @@ def test_rejected_rows_add_up(spark, sf01, work_dir):
     raw = spark.read.parquet(f"{sf01}/raw_claims.parquet").count()
     curated = claims.curated_claims(spark, sf01).count()
     assert sum(r["rows"] for r in counts.collect()) == raw - curated
-    assert spark.read.parquet(f"{work_dir}/quarantine").count() == raw - curated
+    assert read_dataset(spark, f"{work_dir}/quarantine").count() == raw - curated

@@ -8,13 +8,15 @@ import os
 import shutil
 
 import pytest
-from compare import assert_same_rows, duckdb_rows
+from compare import assert_same_rows, duckdb_rows, spark_rows
 
 from claimlens import schemas
 from claimlens.operators import curate
 from claimlens.plans import claims, claims_sql, ingest, publish, refresh
 from claimlens.sources.pages import page_validation
 from claimlens.sources.rawcsv import read_csv_typed, write_csv
+from claimlens.sources.sinks import read_dataset, write_dataset
+from claimlens.sources.versions import current_version
 from claimlens.streaming import aggregates, landing
 
 
@@ -50,10 +52,14 @@ def test_partitioned_roundtrip(spark, data_root, work_dir, scale):
     d = f"{data_root}/{scale}"
     back = publish.partitioned_claims_roundtrip(spark, d, work_dir)
     assert_same_rows(back, duckdb_rows(claims_sql.PARTITIONED_CLAIMS_ROUNDTRIP_SQL, d))
-    again = publish.partitioned_claims_roundtrip(spark, d, work_dir)
-    assert again.count() == back.count()
-    folders = os.listdir(publish.partitioned_path(work_dir))
-    assert all(f.startswith("provider_type=") for f in folders if not f.startswith(("_", ".")))
+    rows = back.count()
+    # Writing again replaces the whole dataset, so every row is there once.
+    assert publish.partitioned_claims_roundtrip(spark, d, work_dir).count() == rows
+    current = current_version(spark, publish.partitioned_path(work_dir))
+    folders = [f for f in os.listdir(current) if not f.startswith(("_", "."))]
+    assert folders and all(f.startswith("provider_type=") for f in folders)
+    for f in folders:
+        assert all(g.startswith("state=") for g in os.listdir(os.path.join(current, f)) if not g.startswith((".", "_")))
 
 
 def test_ingest_cap_and_resume(spark, sf01, work_dir):
@@ -63,8 +69,9 @@ def test_ingest_cap_and_resume(spark, sf01, work_dir):
     _same(whole, resumed)
     capped = ingest.ingest_claim_pages(spark, sf01, f"{work_dir}/c", cap=250)
     assert capped.count() == whole.where("record_offset < 250").count()
-    quarantine = spark.read.parquet(f"{work_dir}/a/quarantine")
-    assert quarantine.where("status_code = 200").count() + quarantine.where("status_code <> 200").count() > 0
+    quarantine = read_dataset(spark, f"{work_dir}/a/quarantine")
+    failed = spark.read.parquet(f"{sf01}/claim_pages.parquet").where("status_code <> 200").count()
+    assert quarantine.where("status_code <> 200").count() == failed
 
 
 def _page(offset, minutes, status, body):
@@ -105,15 +112,14 @@ def test_latest_usable_response_wins(spark, work_dir):
 
 def test_warehouse_load_and_validation(spark, sf001, work_dir):
     counts = {r.table_name: r.rows for r in publish.warehouse_load(spark, sf001, work_dir).collect()}
-    star = os.path.join(work_dir, "star")
     for name, n in counts.items():
-        assert spark.read.parquet(os.path.join(star, name)).count() == n
+        assert publish.read_star(spark, work_dir, name).count() == n
     bad = os.path.join(work_dir, "bad_star")
     for name in schemas.STAR_SCHEMAS:
-        df = spark.read.parquet(os.path.join(star, name))
+        df = publish.read_star(spark, work_dir, name)
         if name == "dim_procedure":
             df = df.drop("drug_indicator")
-        df.write.parquet(os.path.join(bad, name))
+        write_dataset(df, os.path.join(bad, name))
     with pytest.raises(ValueError, match="drug_indicator"):
         publish.load_warehouse(spark, bad, os.path.join(work_dir, "tables2"))
     assert spark.table("claims_warehouse.fact_claims").count() == counts["fact_claims"]
@@ -163,7 +169,7 @@ def test_page_stream_restart_matches_batch(spark, sf01, work_dir):
     _same(landing.landed_records(spark, land), batch)
     want = curate.curate(batch.drop("record_offset"))
     got = landing.curated_landed(spark, land, cur)
-    _same(got.drop("record_offset"), want)
+    assert_same_rows(spark_rows(got.drop("record_offset")), spark_rows(want))
 
 
 def test_revenue_stream_restart_matches_batch(spark, sf01, work_dir):
