@@ -73,7 +73,22 @@ def fit(name: str, train: DataFrame, **params) -> PipelineModel:
     instead of the whole boosting lineage.
     """
     ensure_checkpoint_dir(train.sparkSession)
-    return Pipeline(stages=[_assembler(), estimator(name, **params)]).fit(train)
+    return Pipeline(stages=[_assembler(), estimator(name, **params)]).fit(spread(train))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give the training rows at least one partition per core.
+
+    Tree learners aggregate split statistics per partition, so an input
+    read from a few large files would train on a few cores only. A larger
+    input already has enough partitions and passes through unchanged. The
+    round-robin repartition is deterministic for a given input, so a seeded
+    fit stays reproducible.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def final_stage(model: PipelineModel):
