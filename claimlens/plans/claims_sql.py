@@ -19,9 +19,11 @@ def sql_round(expr: str, scale: int) -> str:
     )
 
 
-CLAIM_MEASURES_SQL = f"""
+def claim_measures_sql(leading: str = "", source: str = "raw_claims") -> str:
+    """Renamed, filled and derived columns of ``source``, optionally led by extra columns."""
+    return f"""
 SELECT
-  Rndrng_NPI AS provider_id,
+  {leading}  Rndrng_NPI AS provider_id,
   Rndrng_Prvdr_Last_Org_Name AS provider_name,
   coalesce(Rndrng_Prvdr_First_Name, 'Unknown') AS first_name,
   coalesce(Rndrng_Prvdr_Crdntls, 'Unknown') AS credentials,
@@ -46,9 +48,12 @@ SELECT
   {sql_round("Avg_Mdcr_Pymt_Amt / CASE WHEN Avg_Sbmtd_Chrg = 0 THEN 1e0 ELSE Avg_Sbmtd_Chrg END", 4)} AS payment_ratio,
   Rndrng_Prvdr_Type AS provider_type_col,
   Rndrng_Prvdr_State_Abrvtn AS state_col
-FROM raw_claims
+FROM {source}
 """
 
+
+CLAIM_MEASURES_SQL = claim_measures_sql()
+
 CURATED_CLAIMS_SQL = f"""
 SELECT * FROM ({CLAIM_MEASURES_SQL}) m
 WHERE avg_submitted_charge > 0 AND total_services > 0 AND total_beneficiaries >= 11

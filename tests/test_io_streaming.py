@@ -187,3 +187,16 @@ def test_leaderboard_stream_matches_batch(spark, sf01, work_dir):
 
     got = aggregates.stream_model_leaderboard(spark, sf01, work_dir)
     _same(got, runs.best_model(spark, sf01))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_jobs_match_reference_sql(spark, data_root, work_dir, scale):
+    from claimlens.plans import ingest_sql
+
+    d = f"{data_root}/{scale}"
+    assert_same_rows(ingest.page_validation_report(spark, d), duckdb_rows(ingest_sql.PAGE_VALIDATION_REPORT_SQL, d))
+    want = duckdb_rows(ingest_sql.INGEST_CLAIM_PAGES_SQL, d)
+    assert_same_rows(ingest.ingest_claim_pages(spark, d, f"{work_dir}/batch"), want)
+    assert_same_rows(landing.stream_page_ingest(spark, d, f"{work_dir}/stream"), want)
+    curated = landing.stream_curate_landed(spark, d, f"{work_dir}/curate")
+    assert_same_rows(curated, duckdb_rows(ingest_sql.STREAM_CURATE_LANDED_SQL, d))
