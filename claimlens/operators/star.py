@@ -24,11 +24,14 @@ def smallest_row_per_key(
     Struct comparison is field by field in order with nulls first, and
     strings compare by UTF-8 bytes, which is Unicode code point order.
 
-    Two levels: a hash aggregate first collapses rows to the distinct
-    (key, attributes) variants, map-side, with no sort of the input; the
-    struct ``min`` (a sort-based aggregate) then runs on those few variants.
-    ``sums`` (output name -> input column) adds per-key sums and a ``rows``
-    count computed in the same pass.
+    Written as two levels: distinct (key, attributes) variants with their
+    row counts, then the struct ``min`` per key. With ``sums`` (output name
+    -> input column) the first level is a map-side hash aggregate that also
+    carries per-key sums and a ``rows`` count. Without sums, Catalyst drops
+    the first level (``min`` ignores duplicates) and runs a sort-based
+    partial ``min`` per map task instead; both shapes combine map-side, so a
+    hot key still sends one candidate row per map task, and both measured
+    the same on 1.2 million rows.
     """
     sums = sums or {}
     variants = df.groupBy(key, *attributes).agg(
