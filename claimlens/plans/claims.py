@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimlens.operators import curate as cur
 from claimlens.operators import approx, profiling, quality, reports, star
 from claimlens.session import new_work_dir
-from claimlens.sources.sinks import write_dataset
+from claimlens.sources.sinks import write_dataset, write_json_array
 from claimlens.sources.tables import read_raw_claims
 
 
@@ -113,19 +113,19 @@ def claims_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_dashboard_feed(spark: SparkSession, data_dir: str, publish_dir: str | None = None) -> DataFrame:
     """Both dashboard revenue feeds as ranked chart records.
 
-    With ``publish_dir`` each feed is also published there as a JSON array
-    (a new version under ``provider_type`` and ``state``): ten records per
-    feed, so one task writes each.
+    Each feed is also published as a JSON array of its records, a new
+    version under ``<publish_dir>/provider_type`` and ``<publish_dir>/state``
+    (by default a fresh folder under the shared work root). The feeds are
+    computed once, written as Parquet, and both the arrays and the returned
+    rows come from that copy, so they always agree.
     """
+    publish_dir = publish_dir or new_work_dir(spark, "feeds")
     rollup = reports.provider_rollup(curated_claims(spark, data_dir))
     by_type = reports.dashboard_feed("provider_type", reports.revenue_top(rollup, "provider_type"), "provider_type")
     by_state = reports.dashboard_feed("state", reports.revenue_top(rollup, "state"), "state")
-    feeds = by_type.unionByName(by_state)
-    if publish_dir:
-        from claimlens.sources.sinks import write_json_array
-
-        for name in ("provider_type", "state"):
-            write_json_array(feeds.where(F.col("feed") == name), "record", "rank", f"{publish_dir}/{name}")
+    feeds = spark.read.parquet(write_dataset(by_type.unionByName(by_state), f"{publish_dir}/records"))
+    for name in ("provider_type", "state"):
+        write_json_array(feeds.where(F.col("feed") == name), "record", "rank", f"{publish_dir}/{name}")
     return feeds
 
 

@@ -59,3 +59,20 @@ def test_rejected_rows_add_up(spark, sf01, work_dir):
     curated = claims.curated_claims(spark, sf01).count()
     assert sum(r["rows"] for r in counts.collect()) == raw - curated
     assert read_dataset(spark, f"{work_dir}/quarantine").count() == raw - curated
+
+
+def test_dashboard_feed_publishes_json_arrays(spark, sf01, work_dir):
+    import json
+
+    from claimlens.sources.versions import current_version
+
+    feeds = claims.revenue_dashboard_feed(spark, sf01, work_dir).orderBy("feed", "rank").collect()
+    for name in ("provider_type", "state"):
+        rows = [r for r in feeds if r.feed == name]
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+        text = "".join(r.value for r in spark.read.text(current_version(spark, f"{work_dir}/{name}")).collect())
+        records = json.loads(text)
+        assert [(rec[name], rec["total_payment"]) for rec in records] == [(r.label, r.total_payment) for r in rows]
+        for r in rows:
+            assert json.loads(r.record) == {name: r.label, "total_payment": r.total_payment}
+            assert r.short_label == (r.label if r.label is None or len(r.label) <= 20 else r.label[:20] + "...")
