@@ -12,7 +12,7 @@ from compare import assert_same_rows, duckdb_rows, spark_rows
 
 from claimlens import schemas
 from claimlens.operators import curate
-from claimlens.plans import claims, claims_sql, ingest, publish, refresh
+from claimlens.plans import claims_sql, ingest, publish, refresh
 from claimlens.sources.pages import page_validation
 from claimlens.sources.rawcsv import read_csv_typed, write_csv
 from claimlens.sources.sinks import read_dataset, write_dataset
