@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens import schemas
+from claimlens.sources.files import exists
 from claimlens.sources.tables import conform
 
 
@@ -37,16 +38,9 @@ class RunRecord:
             self.run_id = uuid.uuid4().hex
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def open_run_log(spark: SparkSession, path: str, seed: DataFrame | None = None) -> str:
     """Make sure a run log exists at ``path``, starting it from ``seed`` rows if it is new."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         start = seed if seed is not None else spark.createDataFrame([], schemas.RUN_LOG_SCHEMA)
         conform(start, schemas.RUN_LOG_SCHEMA).write.mode("append").parquet(path)
     return path

@@ -24,6 +24,7 @@ from claimlens.operators import runs as run_ops
 from claimlens.operators import star
 from claimlens.plans.claims import curated_claims
 from claimlens.session import new_work_dir
+from claimlens.sources.files import stamp
 from claimlens.sources.tables import read_model_runs, table_path
 
 DEFAULT_EXPERIMENT = "payment-model-quarterly"
@@ -31,17 +32,6 @@ DEFAULT_EXPERIMENT = "payment-model-quarterly"
 _FITTED: dict[tuple, PipelineModel] = {}
 
 
-def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
-    """Identity of the raw claims input: path, size and modification time of its files."""
-    path = table_path(data_dir, "raw_claims")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return (os.path.abspath(path), summary.getLength(), summary.getFileCount(), status.getModificationTime())
-
-
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.training_rows(star.fact_claims(curated_claims(spark, data_dir)))
 
@@ -61,7 +51,7 @@ def _side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
 
 def fitted_model(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
     """The named model fitted on the train rows, fitted once per application and input."""
-    key = (spark.sparkContext.applicationId, _input_stamp(spark, data_dir), name)
+    key = (spark.sparkContext.applicationId, stamp(spark, table_path(data_dir, "raw_claims")), name)
     if key not in _FITTED:
         _FITTED[key] = models.fit(name, _side(spark, data_dir, "train"))
     return _FITTED[key]

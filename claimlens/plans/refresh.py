@@ -28,7 +28,7 @@ from claimlens.plans import ingest, publish
 from claimlens.plans.modeling import compare_models
 from claimlens.session import new_work_dir
 from claimlens.sources.tables import read_claim_pages, read_model_runs
-from claimlens.sources.versions import exists
+from claimlens.sources.files import exists
 
 STAGES = ["ingest", "curate", "load", "train"]
 STATE_SCHEMA = "stage string, position int, status string, rows bigint, finished_at timestamp"

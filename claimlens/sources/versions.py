@@ -18,16 +18,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
-    return fs.exists(hpath)
+from claimlens.sources.files import exists, sub_folders
 
 
 def new_version(root: str) -> str:
@@ -38,17 +29,7 @@ def new_version(root: str) -> str:
 
 def complete_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``root`` starting with ``prefix`` that hold ``_SUCCESS``, sorted."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                names.append(name)
-    return sorted(names)
+    return [n for n in sub_folders(spark, root, prefix) if exists(spark, os.path.join(root, n, "_SUCCESS"))]
 
 
 def current_version(spark: SparkSession, root: str) -> str:
@@ -72,15 +53,10 @@ def new_attempt(root: str, batch_id: int) -> str:
 
 def complete_batches(spark: SparkSession, root: str) -> list[str]:
     """One complete attempt folder per micro-batch under ``root``."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
     chosen = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            folder = os.path.join(root, name)
-            attempts = complete_children(spark, folder, "attempt=")
-            if attempts:
-                chosen.append(os.path.join(folder, attempts[-1]))
-    return sorted(chosen)
+    for name in sub_folders(spark, root, "batch_id="):
+        folder = os.path.join(root, name)
+        attempts = complete_children(spark, folder, "attempt=")
+        if attempts:
+            chosen.append(os.path.join(folder, attempts[-1]))
+    return chosen

@@ -118,3 +118,25 @@ def test_distinct_codes_within_five_percent(spark, data_root, scale):
         n, k = want[r.state]
         assert r.rows == n
         assert abs(r.distinct_codes - k) <= 0.05 * k
+
+
+def test_best_model_ties_go_to_the_later_model(spark):
+    from claimlens.operators.runs import flag_best
+
+    # Made-up metric rows: an exact tie on r2, then NaN and null, which rank lowest.
+    rows = [("linear_regression", 0.9), ("random_forest", 0.9), ("gradient_boosting", 0.5)]
+    best = flag_best(spark.createDataFrame(rows, "model string, r2 double")).where("is_best").collect()
+    assert [r.model for r in best] == ["random_forest"]
+    rows = [("linear_regression", float("nan")), ("random_forest", None), ("gradient_boosting", -3.0)]
+    best = flag_best(spark.createDataFrame(rows, "model string, r2 double")).where("is_best").collect()
+    assert [r.model for r in best] == ["gradient_boosting"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dimension_keys_are_unique_and_cover_the_fact(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    for dim, key in ((claims.dim_provider, "provider_id"), (claims.dim_procedure, "hcpcs_code")):
+        df = dim(spark, d)
+        assert df.count() == df.select(key).distinct().count()
+        assert claims.fact_claims(spark, d).join(df, key, "left_anti").count() == 0
+    assert claims.fact_with_provider(spark, d).count() == claims.fact_claims(spark, d).count()
