@@ -47,6 +47,7 @@ REPORTS = {
     "run_history_by_quarter": runs.run_history_by_quarter,
     "r2_trend_by_quarter": runs.r2_trend_by_quarter,
     "ml_results_feed": runs.ml_results_feed,
+    "run_duration_outliers": runs.run_duration_outliers,
     "payment_outliers": modeling.payment_outliers,
 }
 

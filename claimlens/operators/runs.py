@@ -66,9 +66,13 @@ def utc_quarter(ts: str) -> Column:
     return F.format_string("%04d-Q%d", F.year(utc), F.quarter(utc))
 
 
+def run_minutes() -> Column:
+    """Run time from start_time to end_time in minutes; null while a run has no end."""
+    return (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60_000_000.0)
+
+
 def run_history_by_quarter(runs: DataFrame) -> DataFrame:
     good = finished() & usable_r2()
-    minutes = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60_000_000.0)
     return (
         runs.withColumn("quarter", utc_quarter("start_time"))
         .groupBy("experiment_name", "model", "quarter")
@@ -78,7 +82,7 @@ def run_history_by_quarter(runs: DataFrame) -> DataFrame:
             F.count_if(F.col("status").isin("FAILED", "KILLED")).alias("failed"),
             F.max(F.when(good, F.col("r2"))).alias("best_r2"),
             F.avg(F.when(good, F.col("r2"))).alias("mean_r2"),
-            F.avg(minutes).alias("mean_minutes"),
+            F.avg(run_minutes()).alias("mean_minutes"),
         )
     )
 
@@ -133,3 +137,27 @@ def ml_results(runs: DataFrame, experiment: str) -> DataFrame:
         F.round("mae", 4).alias("mae"),
     )
     return flag_best(rounded)
+
+
+def run_duration_outliers(runs: DataFrame, factor: float = 3.0, accuracy: int = 10_000) -> DataFrame:
+    """Finished runs that took more than ``factor`` times their (experiment, model)'s median duration.
+
+    The medians are approximate (rank error at most 1/accuracy), one small
+    row per pair, joined back null-safely so a null model is its own pair;
+    the join input is the aggregated medians, never a group's runs.
+    """
+    timed = runs.where(finished() & F.col("end_time").isNotNull()).withColumn("minutes", run_minutes())
+    medians = timed.groupBy("experiment_name", "model").agg(
+        F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes")
+    )
+    m = medians.select(F.col("experiment_name").alias("_e"), F.col("model").alias("_m"), "median_minutes")
+    joined = timed.join(m, (timed["experiment_name"] == m["_e"]) & timed["model"].eqNullSafe(m["_m"]), "inner")
+    return joined.where(F.col("minutes") > F.lit(factor) * F.col("median_minutes")).select(
+        "experiment_name",
+        "model",
+        "run_id",
+        "start_time",
+        "minutes",
+        "median_minutes",
+        F.try_divide(F.col("minutes"), F.col("median_minutes")).alias("ratio"),
+    )

@@ -28,3 +28,7 @@ def r2_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_results_feed(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     return ops.ml_results(read_model_runs(spark, data_dir), experiment)
+
+
+def run_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.run_duration_outliers(read_model_runs(spark, data_dir))

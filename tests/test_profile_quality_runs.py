@@ -140,3 +140,25 @@ def test_dimension_keys_are_unique_and_cover_the_fact(spark, data_root, scale):
         assert df.count() == df.select(key).distinct().count()
         assert claims.fact_claims(spark, d).join(df, key, "left_anti").count() == 0
     assert claims.fact_with_provider(spark, d).count() == claims.fact_claims(spark, d).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_run_duration_outliers_brute_force(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    groups = defaultdict(list)
+    for r in spark.read.parquet(f"{d}/model_runs.parquet").collect():
+        if r.status == "FINISHED" and r.end_time is not None:
+            groups[(r.experiment_name, r.model)].append(((r.end_time - r.start_time).total_seconds() / 60, r.run_id))
+    out = {r.run_id: r for r in runs.run_duration_outliers(spark, d).collect()}
+    for key, items in groups.items():
+        flagged = [o for o in out.values() if (o.experiment_name, o.model) == key]
+        if not flagged:
+            continue
+        median = flagged[0].median_minutes
+        values = [m for m, _ in items]
+        assert _rank_ok(values, min(values, key=lambda v: abs(v - median)), 0.5)
+        for minutes, run_id in items:
+            if minutes > 3 * median + 1e-9:
+                assert run_id in out
+            elif minutes < 3 * median - 1e-9:
+                assert run_id not in out
