@@ -318,3 +318,12 @@ FROM (
   FROM ({CURATED_CLAIMS_SQL}) c GROUP BY state
 ) g
 """
+
+WAREHOUSE_LOAD_SQL = f"""
+SELECT 'dim_provider' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({DIM_PROVIDER_SQL}) p
+UNION ALL SELECT 'dim_procedure', CAST(count(*) AS BIGINT) FROM ({DIM_PROCEDURE_SQL}) q
+UNION ALL SELECT 'fact_claims', CAST(count(*) AS BIGINT) FROM ({FACT_CLAIMS_SQL}) f
+"""
+
+# The raw claims as landed: a lossless CSV round trip returns exactly these rows.
+RAW_CSV_ROUNDTRIP_SQL = "SELECT * FROM raw_claims"

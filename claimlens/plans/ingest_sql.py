@@ -43,3 +43,14 @@ WITH landed AS ({INGEST_CLAIM_PAGES_SQL})
 SELECT * FROM ({claim_measures_sql("record_offset, ", "landed")}) m
 WHERE avg_submitted_charge > 0 AND total_services > 0 AND total_beneficiaries >= 11
 """
+
+FULL_REFRESH_SQL = f"""
+WITH landed AS ({INGEST_CLAIM_PAGES_SQL}), curated AS ({STREAM_CURATE_LANDED_SQL})
+SELECT 'ingest' AS stage, 1 AS position, 'succeeded' AS status, (SELECT CAST(count(*) AS BIGINT) FROM landed) AS rows
+UNION ALL SELECT 'curate', 2, 'succeeded', (SELECT CAST(count(*) AS BIGINT) FROM curated)
+UNION ALL SELECT 'load', 3, 'succeeded', (SELECT CAST(count(*) AS BIGINT) FROM curated)
+UNION ALL SELECT 'train', 4, 'succeeded', CAST(3 AS BIGINT)
+"""
+
+# A refresh stopped after curation and started again runs the last two stages.
+REFRESH_RESTART_AFTER_FAILURE_SQL = f"SELECT * FROM ({FULL_REFRESH_SQL}) r WHERE position >= 3"

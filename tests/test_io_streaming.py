@@ -126,10 +126,14 @@ def test_warehouse_load_and_validation(spark, sf001, work_dir):
 
 
 def test_refresh_restart_equals_uninterrupted(spark, sf001, work_dir):
-    whole = refresh.full_refresh(spark, sf001, f"{work_dir}/whole").collect()
-    assert [(r.stage, r.status) for r in whole] == [(s, "succeeded") for s in refresh.STAGES]
-    restarted = refresh.refresh_restart_after_failure(spark, sf001, f"{work_dir}/restarted", stopped_after="ingest")
-    assert [r.stage for r in restarted.collect()] == ["curate", "load", "train"]
+    from claimlens.plans import ingest_sql
+
+    whole = refresh.full_refresh(spark, sf001, f"{work_dir}/whole")
+    assert_same_rows(spark_rows(whole), duckdb_rows(ingest_sql.FULL_REFRESH_SQL, sf001), ordered=True)
+    restarted = refresh.refresh_restart_after_failure(spark, sf001, f"{work_dir}/restarted")
+    assert_same_rows(
+        spark_rows(restarted), duckdb_rows(ingest_sql.REFRESH_RESTART_AFTER_FAILURE_SQL, sf001), ordered=True
+    )
     a = refresh.refreshed_tables(spark, f"{work_dir}/whole")
     b = refresh.refreshed_tables(spark, f"{work_dir}/restarted")
     for name in a:
