@@ -54,6 +54,9 @@ class WordHasher:
         self.prefixes = prefixes
         self._grow(PIECE + 4096)
 
+    def __reduce__(self) -> tuple:
+        return WordHasher, (self.prefixes,)
+
     def _grow(self, n: int) -> None:
         self.up = _powers(BASE, n)
         self.down = _powers(pow(BASE, -1, 1 << 64), n)
@@ -124,3 +127,16 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size:
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(lengths)] if len(lengths) else []
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+
+
+def text_parts(texts: list[str | None], size: int = 1 << 20) -> Iterator[list[str | None]]:
+    """Cut a list of texts so that each part holds about ``size`` characters, or a single longer one."""
+    part, held = [], 0
+    for text in texts:
+        if part and held + len(text or "") > size:
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += len(text or "")
+    if part:
+        yield part
