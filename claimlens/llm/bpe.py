@@ -29,7 +29,9 @@ from claimlens.llm.words import BLANKS, small_batches
 from claimlens.sources.tables import read_table
 
 # Fragments that a worker remembers, some 150 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+# Bytes of text encoded at a time; the library needs some 100 times as much for it.
+PART = 1 << 20
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -115,7 +117,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = forced_boundary_encoder(definition.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=PART):
             ids = encoder.encode(batch.column("text").to_pylist())
             yield pa.record_batch({"id": batch.column("id").cast(pa.int64()), "ids": pa.array(ids, pa.binary())})
 
