@@ -37,9 +37,9 @@ from claimlens.sources.tables import read_table
 WIDTH = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 5
-HASHES = 512
-# Four standard deviations of the estimate from HASHES one-bit minima at 0.8.
-SLACK = 0.1
+HASHES = 1024
+# About four standard deviations of the estimate from HASHES one-bit minima.
+SLACK = 0.07
 # Ids sent to every task when the sets of candidates are built: 8 MB. More go through a shuffle.
 MOST_IDS_SENT = 1_000_000
 
@@ -104,7 +104,7 @@ def shingle_tables(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 def confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets reach the threshold."""
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    ids = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "candidate-ids")
     sets = saved(shingle_tables(docs, ids, width), "candidate-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
