@@ -35,7 +35,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = pairs.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = saved(edges, "component-edges")
     before = None
-    while True:
+    while not edges.isEmpty():
         edges = saved(_step(saved(_step(edges, larger=True), "component-edges"), larger=False), "component-edges")
         # A star contraction never raises a link's lower end, so equal sums mean equal edges.
         now = edges.agg(F.count("*"), F.sum(F.col("v").cast("decimal(38,0)")), F.sum(F.col("u").cast("decimal(38,0)"))).first()

@@ -8,11 +8,11 @@ correcting for chance agreement estimates their similarity, and pairs that
 may reach the threshold are compared on their full sets.
 
 Candidates are not expanded into all pairs. Equal sets are merged first. In
-each bucket every document is compared with the bucket's first one, which
-joins most groups of copies at one comparison a member. Only documents still
-apart from the first one's component are then compared with the rest of their
-bucket, and of those pairs a join keeps just the ones whose signatures allow a
-link. At similarity 0.85 a pair misses all ``BANDS`` buckets with probability
+each bucket every document is compared with one head, and twice more with
+another head if it is still apart from the head's component; this joins groups
+of copies at a few comparisons a member. Only documents that remain apart are
+then compared with the rest of their bucket, and of those pairs a join keeps
+just the ones whose signatures allow a link. At similarity 0.85 a pair misses all ``BANDS`` buckets with probability
 4e-7; at 0.8 it is 5e-5.
 
 Defined cases: a null text and a text without words have an empty set and
@@ -40,6 +40,8 @@ BANDS, ROWS = 25, 5
 HASHES = 1024
 # About four standard deviations of the estimate from HASHES one-bit minima.
 SLACK = 0.07
+# Heads that the members of a bucket are compared with before the rest of the bucket.
+HEADS = 3
 # Ids sent to every task when the sets of candidates are built: 8 MB. More go through a shuffle.
 MOST_IDS_SENT = 1_000_000
 
@@ -104,6 +106,8 @@ def shingle_tables(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 def confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets reach the threshold."""
+    if pairs.isEmpty():
+        return pairs
     ids = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "candidate-ids")
     sets = saved(shingle_tables(docs, ids, width), "candidate-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
@@ -115,6 +119,13 @@ def confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float) -
     return saved(both.where(100 * shared.cast("long") >= percent * whole.cast("long")).select("a", "b"), "links")
 
 
+def apart_from_head(members: DataFrame, order: Column) -> DataFrame:
+    """Members of each bucket in another component than its ``head``, the member that is first by ``order``."""
+    first = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component_id")).alias("first"))
+    heads = saved(first.select("key", F.col("first.id").alias("head"), F.col("first.component_id").alias("of")), "bucket-heads")
+    return saved(members.join(heads, "key").where("component_id <> of"), "apart-members")
+
+
 def near_copies(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -133,23 +144,26 @@ def near_copies(
     classes = full.groupBy("digest", "n_shingles").agg(F.min(F.struct("id", "keys", "bits")).alias("first"))
     first = saved(classes.select("digest", "n_shingles", "first.*"), "distinct-sets")
 
-    slots = first.select("id", "n_shingles", "bits", F.explode("keys").alias("key"))
-    buckets = slots.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = saved(slots.join(saved(buckets.select("key", "head"), "buckets"), "key"), "bucket-members")
+    slots = saved(first.select("id", "n_shingles", "bits", F.explode("keys").alias("key")), "band-keys")
+    buckets = saved(slots.groupBy("key").count().where("count > 1").select("key"), "buckets")
+    members = saved(slots.join(buckets, "key").withColumn("component_id", F.col("id")), "bucket-members")
 
     able = threshold - SLACK
-    heads = first.select(F.col("id").alias("b"), F.col("bits").alias("head_bits"))
-    star = members.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"), "bits").distinct()
-    star = star.join(heads, "b").where(similarity("bits", "head_bits") >= able).select("a", "b")
-    links = confirmed(docs, saved(star, "star-pairs"), width, threshold)
-
-    known = saved(connected_components(links), "components")
-    placed = saved(
-        members.join(known, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")), "placed-members"
-    )
-    of_head = placed.where("id = head").select("key", F.col("component_id").alias("head_component"))
-    apart = saved(placed.join(of_head, "key").where("component_id <> head_component"), "apart-members")
-    x, y = apart.alias("x"), placed.alias("y")
+    signatures = first.select(F.col("id").alias("b"), F.col("bits").alias("head_bits"))
+    links = None
+    for turn in range(HEADS):
+        apart = apart_from_head(members, F.xxhash64("id", "key", F.lit(turn)) if turn else F.col("id"))
+        star = apart.select(F.col("id").alias("a"), F.col("head").alias("b"), "bits").distinct().join(signatures, "b")
+        near = star.where(similarity("bits", "head_bits") >= able).select("a", "b")
+        found = confirmed(docs, saved(near, "head-pairs"), width, threshold)
+        if turn and found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        known = saved(connected_components(links), "components")
+        placed = members.drop("component_id").join(known, "id", "left")
+        members = saved(placed.withColumn("component_id", F.coalesce("component_id", "id")), "bucket-members")
+
+    x, y = apart_from_head(members, F.col("id")).alias("x"), members.alias("y")
     may = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.component_id") != F.col("y.component_id"))
@@ -157,10 +171,8 @@ def near_copies(
         & (similarity("x.bits", "y.bits") >= able)
     )
     rest = x.join(y, may).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    tested = star.select("a", "b")
-    links = links.unionByName(confirmed(docs, saved(rest.join(tested, ["a", "b"], "left_anti"), "other-pairs"), width, threshold))
-
-    joined = saved(connected_components(links), "components")
+    found = confirmed(docs, saved(rest, "other-pairs"), width, threshold)
+    joined = known if found.isEmpty() else saved(connected_components(links.unionByName(found)), "components")
     of_class = saved(
         first.join(joined, "id", "left").select("digest", "n_shingles", F.coalesce("component_id", "id").alias("component_id")),
         "class-components",
