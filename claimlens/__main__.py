@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import argparse
 import os
+import sys
 
 from claimlens.plans import claims, ingest, modeling, publish, refresh, runs
 from claimlens.session import build_session
+from claimlens.sources.paged_api import read_paged_api
 from claimlens.sources.sinks import write_dataset
+from claimlens.sources.tables import read_claim_pages
 
 REPORTS = {
     "revenue_by_provider_type": claims.revenue_by_provider_type,
@@ -56,19 +59,30 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="claimlens")
     parser.add_argument("job", choices=["refresh", "publish", "ingest", "report"])
     parser.add_argument("name", nargs="?", help="report name, for the report job")
-    parser.add_argument("--data", required=True)
+    parser.add_argument("--data", default="", help="folder with the input tables")
+    parser.add_argument("--api", help="address of the paged source, or a folder of its pages, for the ingest job")
+    parser.add_argument("--page-size", type=int, default=5000)
     parser.add_argument("--out", required=True)
     parser.add_argument("--cap", type=int, default=None)
     args = parser.parse_args(argv)
 
     spark = build_session("claimlens-" + args.job)
     if args.job == "refresh":
-        refresh.full_refresh(spark, args.data, args.out).show(truncate=False)
+        stages = refresh.full_refresh(spark, args.data, args.out).collect()
+        for row in stages:
+            print(f"{row.stage}: {row.status}, {row.rows} rows")
+        if any(row.status == "failed" for row in stages):
+            spark.stop()
+            sys.exit(f"the refresh failed; {args.out}/state says why")
     elif args.job == "publish":
         rows = publish.curate_and_publish(spark, args.data, args.out).count()
         print(f"published {rows} curated rows")
     elif args.job == "ingest":
-        rows = ingest.ingest_claim_pages(spark, args.data, args.out, cap=args.cap).count()
+        if args.api:
+            pages = read_paged_api(spark, args.api, args.page_size, args.cap)
+        else:
+            pages = read_claim_pages(spark, args.data)
+        rows = ingest.ingest_pages(spark, pages, args.out, cap=args.cap).count()
         print(f"landed {rows} records")
     else:
         if args.name not in REPORTS:

@@ -51,7 +51,8 @@ def estimator(name: str, trees: int = TREES, max_depth: int = MAX_DEPTH, learnin
         # so half the step adds ``learning_rate`` times a tree fitted to y - F:
         # split choice is unchanged by scaling the target, leaf means scale by 2.
         return GBTRegressor(
-            maxIter=trees,
+            # MLlib takes the first tree whole, as the start value; ``trees`` scaled ones follow.
+            maxIter=trees + 1,
             maxDepth=max_depth,
             stepSize=learning_rate / 2,
             seed=SEED,
@@ -76,19 +77,19 @@ def fit(name: str, train: DataFrame, **params) -> PipelineModel:
     return Pipeline(stages=[_assembler(), estimator(name, **params)]).fit(spread(train))
 
 
+ROWS_PER_PARTITION = 100_000
+LEAST_PARTITIONS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give the training rows at least one partition per core.
+    """Deal the training rows out by their values, in partitions that depend on the data alone.
 
-    Tree learners aggregate split statistics per partition, so an input
-    read from a few large files would train on a few cores only. A larger
-    input already has enough partitions and passes through unchanged. The
-    round-robin repartition is deterministic for a given input, so a seeded
-    fit stays reproducible.
+    Tree learners draw their samples partition by partition. With the same
+    rows in the same places, a seeded fit gives the same model on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    columns = [*schemas.FEATURES, schemas.LABEL]
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
 def final_stage(model: PipelineModel):
@@ -139,12 +140,12 @@ def regression_metrics(predictions: DataFrame, label: str = schemas.LABEL, predi
 
 
 def stage_rmse(model: PipelineModel, rows: DataFrame) -> list[float]:
-    """RMSE after each boosting stage, from one distributed pass over ``rows``."""
+    """RMSE after each boosting stage, from one distributed pass over ``rows``; the start value is no stage."""
     last = final_stage(model)
     if not isinstance(last, GBTRegressionModel):
         raise TypeError("per-stage errors need a gradient-boosted model")
     assembled = model.stages[0].transform(rows)
-    return [mse**0.5 for mse in last.evaluateEachIteration(assembled, "squared")]
+    return [mse**0.5 for mse in last.evaluateEachIteration(assembled, "squared")[1:]]
 
 
 @dataclass

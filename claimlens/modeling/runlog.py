@@ -7,10 +7,12 @@ failed or concurrent append cannot damage the runs already logged.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.sources.files import exists
@@ -39,14 +41,20 @@ class RunRecord:
 
 
 def open_run_log(spark: SparkSession, path: str, seed: DataFrame | None = None) -> str:
-    """Make sure a run log exists at ``path``, starting it from ``seed`` rows if it is new."""
-    if not exists(spark, path):
+    """Make sure a run log exists at ``path``, starting it from ``seed`` rows if none was committed yet."""
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
         start = seed if seed is not None else spark.createDataFrame([], schemas.RUN_LOG_SCHEMA)
         conform(start, schemas.RUN_LOG_SCHEMA).write.mode("append").parquet(path)
     return path
 
 
 def append_runs(spark: SparkSession, path: str, records: list[RunRecord]) -> None:
+    """Log the runs whose ids are not in the log yet, so a repeated append adds nothing."""
+    ids = [r.run_id for r in records]
+    logged = {row.run_id for row in read_run_log(spark, path).where(F.col("run_id").isin(ids)).select("run_id").collect()}
+    records = [r for r in records if r.run_id not in logged]
+    if not records:
+        return
     rows = [
         (
             r.run_id,

@@ -52,8 +52,13 @@ def validity_condition(
     beneficiaries: str = "total_beneficiaries",
     min_beneficiaries: int = MIN_BENEFICIARIES,
 ) -> Column:
-    """Positive charge and services and enough beneficiaries; a null fails, NaN passes."""
-    return (F.col(charge) > 0) & (F.col(services) > 0) & (F.col(beneficiaries) >= min_beneficiaries)
+    """Positive charge and services and enough beneficiaries; a null fails, NaN passes.
+
+    NaN is named because file statistics leave it out: a pushed-down ``> 0``
+    alone could skip a block whose only passing value is NaN.
+    """
+    positive = [(F.col(c) > 0) | F.isnan(c) for c in (charge, services)]
+    return positive[0] & positive[1] & (F.col(beneficiaries) >= min_beneficiaries)
 
 
 def claim_measures(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from claimlens.operators import curate as cur
 from claimlens.operators import approx, profiling, quality, reports, star
 from claimlens.session import new_work_dir
 from claimlens.sources.sinks import write_dataset, write_json_array
-from claimlens.sources.tables import read_raw_claims
+from claimlens.sources.tables import read_raw_claims, read_table
 
 
 def curated_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,16 @@ def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_with_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact joined with the provider dimension.
+
+    The dimension is written first: joined from its files, a provider with
+    very many rows is split over tasks, which an aggregate in the same stage
+    would prevent.
+    """
     curated = curated_claims(spark, data_dir)
-    return star.fact_with_provider(star.fact_claims(curated), star.dim_provider(curated))
+    path = new_work_dir(spark, "dim-provider")
+    star.dim_provider(curated).write.parquet(path)
+    return star.fact_with_provider(star.fact_claims(curated), spark.read.parquet(path))
 
 
 def revenue_by_provider_type(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -137,7 +145,8 @@ def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.schema_table(read_raw_claims(spark, data_dir))
+    """Columns and types as the table's files have them."""
+    return profiling.schema_table(read_table(spark, data_dir, "raw_claims"))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -325,5 +325,12 @@ UNION ALL SELECT 'dim_procedure', CAST(count(*) AS BIGINT) FROM ({DIM_PROCEDURE_
 UNION ALL SELECT 'fact_claims', CAST(count(*) AS BIGINT) FROM ({FACT_CLAIMS_SQL}) f
 """
 
+PAYMENT_PER_SERVICE_SQL = f"""
+SELECT d.drug_indicator, d.place_of_service, CAST(count(DISTINCT d.hcpcs_code) AS BIGINT) AS procedures,
+       round(sum(f.total_medicare_payment) / sum(f.total_services), 2) AS payment_per_service
+FROM ({DIM_PROCEDURE_SQL}) d JOIN ({FACT_CLAIMS_SQL}) f USING (hcpcs_code)
+GROUP BY d.drug_indicator, d.place_of_service
+"""
+
 # The raw claims as landed: a lossless CSV round trip returns exactly these rows.
 RAW_CSV_ROUNDTRIP_SQL = "SELECT * FROM raw_claims"

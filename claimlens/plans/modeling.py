@@ -128,12 +128,14 @@ def compare_models(
     run_log_seed: DataFrame | None = None,
     experiment: str = DEFAULT_EXPERIMENT,
     fitted: dict[str, PipelineModel] | None = None,
+    run_key: str | None = None,
 ) -> ComparedModels:
     """Fit the three models on the split's train rows, score its test rows, save and log them.
 
     Runs are appended to the log only after all three models are fitted,
     scored and saved, so an interrupted comparison logs no finished run.
-    ``fitted`` supplies models already trained on this split.
+    ``fitted`` supplies models already trained on this split. With a
+    ``run_key``, a repeated comparison logs its runs only once.
     """
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -148,7 +150,9 @@ def compare_models(
         end = dt.datetime.now(dt.timezone.utc)
         uris[name] = uri
         metric_rows.append((name, m.r2, m.rmse, m.mae, train_rows, m.test_rows))
-        records.append(RunRecord(experiment, name, start, end, m.r2, m.rmse, m.mae, train_rows, m.test_rows, uri))
+        run_id = uuid.uuid5(uuid.NAMESPACE_OID, f"{run_key}/{name}").hex if run_key else ""
+        measured = (m.r2, m.rmse, m.mae, train_rows, m.test_rows)
+        records.append(RunRecord(experiment, name, start, end, *measured, uri, run_id=run_id))
     log_path = open_run_log(spark, os.path.join(work_dir, "run_log"), run_log_seed)
     append_runs(spark, log_path, records)
     metrics = spark.createDataFrame(

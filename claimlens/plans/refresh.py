@@ -3,9 +3,11 @@
 Each stage's outcome is appended to a small state table in the refresh
 folder. A stage starts only after the previous one succeeded; a failed
 stage is retried once after a delay, and a second failure stops the
-refresh. Starting the refresh again on the same folder skips the stages
-that already succeeded and reruns the rest from their start; the landing
-stage itself resumes page by page from its manifest.
+refresh. Starting it again on the same folder goes on with an unfinished
+refresh: stages that succeeded are skipped and the rest run from their start,
+in the same process or another one. After a finished refresh, the next start is
+a new one that runs all stages; the landing stage then takes only responses it
+has not landed, and the run log gains three more runs.
 
 Folder layout: ``raw/`` (landing zone), ``published/`` (curated and star
 files), ``tables/`` (warehouse table locations), ``models/`` and
@@ -15,8 +17,10 @@ files), ``tables/`` (warehouse table locations), ``models/`` and
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,29 +35,40 @@ from claimlens.sources.tables import read_claim_pages, read_model_runs
 from claimlens.sources.files import exists
 
 STAGES = ["ingest", "curate", "load", "train"]
-STATE_SCHEMA = "stage string, position int, status string, rows bigint, finished_at timestamp"
+RESULT_SCHEMA = "stage string, position int, status string, rows bigint"
+STATE_SCHEMA = f"{RESULT_SCHEMA}, finished_at timestamp, refresh string, error string"
+
+log = logging.getLogger(__name__)
 
 
 def _state_path(refresh_dir: str) -> str:
     return os.path.join(refresh_dir, "state")
 
 
-def succeeded_stages(spark: SparkSession, refresh_dir: str) -> set[str]:
+def open_refresh(spark: SparkSession, refresh_dir: str) -> tuple[str, set[str]]:
+    """Id and succeeded stages of the refresh to go on with; a new id if the last one is finished."""
     path = _state_path(refresh_dir)
-    if not exists(spark, path):
-        return set()
-    state = spark.read.schema(STATE_SCHEMA).parquet(path)
-    latest = state.groupBy("stage").agg(F.max_by("status", "finished_at").alias("status"))
-    return {r.stage for r in latest.where(F.col("status") == "succeeded").collect()}
-
-
-def _record(spark: SparkSession, refresh_dir: str, stage: str, status: str, rows: int | None) -> tuple:
-    row = (stage, STAGES.index(stage) + 1, status, rows, dt.datetime.now(dt.timezone.utc))
+    if exists(spark, os.path.join(path, "_SUCCESS")):
+        state = spark.read.schema(STATE_SCHEMA).parquet(path)
+        last = state.agg(F.max_by("refresh", "finished_at")).first()[0]
+        done = state.where((F.col("refresh") == last) & (F.col("status") == "succeeded")).select("stage").distinct()
+        stages = {row.stage for row in done.collect()}
+        if last and stages != set(STAGES):
+            return last, stages
+    return uuid.uuid4().hex, set()
+
+
+def _record(
+    spark: SparkSession, refresh_dir: str, refresh: str, stage: str, status: str, rows: int | None, error: str | None = None
+) -> tuple:
+    row = (stage, STAGES.index(stage) + 1, status, rows, dt.datetime.now(dt.timezone.utc), refresh, error)
     spark.createDataFrame([row], STATE_SCHEMA).write.mode("append").parquet(_state_path(refresh_dir))
     return row[:4]
 
 
-def _stage_actions(spark: SparkSession, data_dir: str, refresh_dir: str, experiment: str) -> dict[str, Callable[[], int]]:
+def _stage_actions(
+    spark: SparkSession, data_dir: str, refresh_dir: str, experiment: str, refresh: str
+) -> dict[str, Callable[[], int]]:
     raw_dir = os.path.join(refresh_dir, "raw")
     out_dir = os.path.join(refresh_dir, "published")
 
@@ -70,9 +85,10 @@ def _stage_actions(spark: SparkSession, data_dir: str, refresh_dir: str, experim
         return counts.where(F.col("table_name") == "fact_claims").first().rows
 
     def run_train() -> int:
-        fact = spark.table(f"{publish.WAREHOUSE_DATABASE}.fact_claims").select(*schemas.FACT_NAMES)
+        # The published file is what the warehouse was loaded from, and it outlives this process.
+        fact = publish.read_star(spark, out_dir, "fact_claims").select(*schemas.FACT_NAMES)
         split = training.split_rows(training.training_rows(fact, keep_keys=True))
-        compared = compare_models(spark, split, refresh_dir, read_model_runs(spark, data_dir), experiment)
+        compared = compare_models(spark, split, refresh_dir, read_model_runs(spark, data_dir), experiment, run_key=refresh)
         return compared.metrics.count()
 
     return {"ingest": run_ingest, "curate": run_curate, "load": run_load, "train": run_train}
@@ -91,8 +107,10 @@ def run_refresh(
     ``stop_after`` ends the call right after the named stage succeeds, as
     an interruption would; the next call continues with the next stage.
     """
-    done = succeeded_stages(spark, refresh_dir)
-    actions = _stage_actions(spark, data_dir, refresh_dir, experiment)
+    refresh, done = open_refresh(spark, refresh_dir)
+    actions = _stage_actions(spark, data_dir, refresh_dir, experiment, refresh)
+    if "load" in done:
+        publish.attach_warehouse(spark, os.path.join(refresh_dir, "tables"))
     ran = []
     for stage in STAGES:
         if stage in done:
@@ -100,17 +118,18 @@ def run_refresh(
         for attempt in (1, 2):
             try:
                 rows = actions[stage]()
-            except Exception:
+            except Exception as error:
+                log.exception("refresh %s: stage %s failed at attempt %d", refresh, stage, attempt)
                 if attempt == 1:
                     time.sleep(retry_delay_s)
                     continue
-                ran.append(_record(spark, refresh_dir, stage, "failed", None))
-                return spark.createDataFrame(ran, "stage string, position int, status string, rows bigint")
-            ran.append(_record(spark, refresh_dir, stage, "succeeded", rows))
+                ran.append(_record(spark, refresh_dir, refresh, stage, "failed", None, str(error)))
+                return spark.createDataFrame(ran, RESULT_SCHEMA)
+            ran.append(_record(spark, refresh_dir, refresh, stage, "succeeded", rows))
             break
         if stage == stop_after:
             break
-    return spark.createDataFrame(ran, "stage string, position int, status string, rows bigint")
+    return spark.createDataFrame(ran, RESULT_SCHEMA)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, refresh_dir: str | None = None) -> DataFrame:

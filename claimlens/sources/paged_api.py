@@ -1,20 +1,22 @@
 """The paged JSON API as a Spark data source, fetched on the executors.
 
 ``spark.read.format("paged_json")`` requests pages of ``size`` records at
-offsets 0, size, 2*size, ... below ``cap`` and returns one row per response,
+offsets 0, size, 2*size, ... (below ``cap``, if given) and returns one row per response,
 in the same shape as the captured ``claim_pages`` table:
 (request_offset, request_size, fetched_at, status_code, body). The ingest
 jobs then keep the latest usable response per offset and land its records.
 
 The offsets are split into ranges of ``pages_per_partition`` pages; each
-range is one input partition, fetched by one task, in order, stopping after
-the first page whose body is an empty JSON array (the end of the data).
+range is one input partition, fetched whole by one task, so an empty page
+hides no later one. Without a cap, the end is looked for first: at the
+smallest power of two of pages, 16 at least, that is empty, as is its double.
 Concurrency is therefore the number of partitions running at once, which a
 caller bounds with ``pages_per_partition``.
 
-``base`` is either an ``http(s)://`` URL, requested as
-``<base>?size=<size>&offset=<offset>``, or a folder holding one file per
-page named ``<offset>.json`` (a missing file is answered as status 404).
+``base`` is an ``http(s)://`` URL, requested as
+``<base>?size=<size>&offset=<offset>``. ``read_paged_api`` also takes a folder
+with one file per page named ``<offset>.json``, which Spark reads from
+whatever store it is in.
 
 Executors must be able to import this module, so on a cluster the package is
 installed on the workers or shipped with ``SparkContext.addPyFile``.
@@ -24,12 +26,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import urllib.error
 import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "request_offset bigint, request_size int, fetched_at timestamp, status_code int, body string"
@@ -42,18 +45,20 @@ class OffsetRange(InputPartition):
 
 
 def _fetch(base: str, size: int, offset: int, timeout_s: float) -> tuple[int, str]:
-    if base.startswith(("http://", "https://")):
-        url = f"{base}{'&' if '?' in base else '?'}size={size}&offset={offset}"
-        try:
-            with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-    path = os.path.join(base, f"{offset}.json")
-    if not os.path.exists(path):
-        return 404, ""
-    with open(path, encoding="utf-8") as fh:
-        return 200, fh.read()
+    url = f"{base}{'&' if '?' in base else '?'}size={size}&offset={offset}"
+    try:
+        with urllib.request.urlopen(url, timeout=timeout_s) as resp:
+            return resp.status, resp.read().decode("utf-8")
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", errors="replace")
+
+
+def end_of_pages(is_empty: Callable[[int], bool]) -> int:
+    """A number of pages beyond which there are none, from looking at a few page numbers."""
+    pages = 16
+    while not (is_empty(pages) and is_empty(2 * pages)):
+        pages *= 2
+    return 2 * pages
 
 
 def _is_empty_array(body: str) -> bool:
@@ -67,21 +72,25 @@ class PagedJsonReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.base = options["base"]
         self.size = int(options.get("size", "5000"))
-        self.cap = int(options.get("cap", "50000"))
+        self.cap = int(options["cap"]) if "cap" in options else None
         self.pages_per_partition = int(options.get("pages_per_partition", "1"))
         self.timeout_s = float(options.get("timeout_s", "120"))
 
     def partitions(self):
-        offsets = list(range(0, self.cap, self.size))
+        cap = self.cap
+        if cap is None:
+            cap = self.size * end_of_pages(lambda page: _is_empty_array(self._get(page * self.size)[1]))
+        offsets = list(range(0, cap, self.size))
         step = self.pages_per_partition
         return [OffsetRange(offsets[i], offsets[min(i + step, len(offsets)) - 1] + 1) for i in range(0, len(offsets), step)]
 
+    def _get(self, offset: int) -> tuple[int, str]:
+        return _fetch(self.base, self.size, offset, self.timeout_s)
+
     def read(self, partition: OffsetRange):
         for offset in range(partition.first, partition.stop, self.size):
-            status, body = _fetch(self.base, self.size, offset, self.timeout_s)
+            status, body = self._get(offset)
             yield (offset, self.size, dt.datetime.now(dt.timezone.utc), status, body)
-            if status == 200 and _is_empty_array(body):
-                return
 
 
 class PagedJsonSource(DataSource):
@@ -97,19 +106,31 @@ class PagedJsonSource(DataSource):
 
 
 def read_paged_api(
-    spark: SparkSession, base: str, size: int = 5000, cap: int = 50000, pages_per_partition: int = 1
+    spark: SparkSession, base: str, size: int = 5000, cap: int | None = None, pages_per_partition: int = 1
 ) -> DataFrame:
     """Page responses of the API at ``base`` as a DataFrame shaped like ``claim_pages``.
 
     Each action on the result fetches again; land the responses (for example
     with ``claimlens.plans.ingest.ingest_pages``) before using them twice.
     """
+    if not base.startswith(("http://", "https://")):
+        return _read_page_files(spark, base, size, cap)
     spark.dataSource.register(PagedJsonSource)
-    return (
-        spark.read.format("paged_json")
-        .option("base", base)
-        .option("size", str(size))
-        .option("cap", str(cap))
-        .option("pages_per_partition", str(pages_per_partition))
-        .load()
+    reader = spark.read.format("paged_json").option("base", base).option("size", str(size))
+    if cap is not None:
+        reader = reader.option("cap", str(cap))
+    return reader.option("pages_per_partition", str(pages_per_partition)).load()
+
+
+def _read_page_files(spark: SparkSession, folder: str, size: int, cap: int | None) -> DataFrame:
+    """Page files as successful responses that arrived when each file was written."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    offset = F.regexp_extract("_metadata.file_name", r"^(\d+)\.json$", 1).try_cast("bigint")
+    pages = files.select(
+        offset.alias("request_offset"),
+        F.lit(size).cast("int").alias("request_size"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("status_code"),
+        F.col("value").alias("body"),
     )
+    return pages.where(F.col("request_offset") < cap) if cap is not None else pages.where("request_offset is not null")

@@ -2,6 +2,8 @@
 
 Writing quotes with ``"`` and doubles embedded quotes; padding is kept.
 Nulls are written as empty unquoted fields and empty strings as ``""``.
+Line breaks inside quoted text are kept: a file is then read by one task, so
+files are written with a bounded number of rows and reading stays parallel.
 Reading uses a NUL null marker, so only an unquoted empty field reads back
 as null and ``""`` stays an empty string. Columns are matched by header
 name and cast to the declared types, so a file whose columns come in
@@ -23,20 +25,21 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _NULL_MARKER = "\u0000"
+ROWS_PER_FILE = 250_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files into the new folder ``path`` (an existing folder is an error)."""
-    df.write.options(**_COMMON).csv(path)
+    df.write.options(**_COMMON, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
-    """Every column as text, named by the header. ``multi_line`` allows quoted line breaks
-    at the cost of reading each file in one task."""
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Every column as text, named by the header. Without ``multi_line`` one file is read by
+    several tasks, which is right only if no text holds a line break."""
     return spark.read.options(**_COMMON, nullValue=_NULL_MARKER, multiLine=str(multi_line).lower()).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Columns picked by header name and cast to ``schema``; a missing column is an error."""
     text = read_csv_text(spark, path, multi_line)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
@@ -51,4 +54,4 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Inference reads the files once more before the query runs and can turn
     codes such as ``00100`` into numbers; the typed reader is the one for jobs.
     """
-    return spark.read.options(**_COMMON, nullValue=_NULL_MARKER, inferSchema="true").csv(path)
+    return spark.read.options(**_COMMON, nullValue=_NULL_MARKER, inferSchema="true", multiLine="true").csv(path)

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimlens.sources.files import is_dir
 
+FILES_PER_BATCH = 1000
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -18,18 +20,18 @@ def stream_parquet(
 
     ``path`` is a folder of Parquet files (new files are picked up as they
     land) or a single Parquet file, streamed by filtering its folder on
-    the file's name.
+    the file's name. A micro-batch takes ``FILES_PER_BATCH`` files unless told
+    otherwise, so a long backlog is worked off in steps that each commit.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH))
     if is_dir(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 3600) -> None:
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress and state live in ``checkpoint``.
 
     Starting again with the same checkpoint continues after the last
@@ -37,8 +39,7 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: fl
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        if not query.awaitTermination(timeout_s):
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()

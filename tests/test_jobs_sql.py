@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from compare import assert_same_rows, duckdb_rows
 
 from claimlens.plans import claims, claims_sql, publish, runs_sql
@@ -25,7 +27,17 @@ def test_profile_raw_claims(spark, sf01, work_dir):
 def test_warehouse_load_counts_and_sql(spark, sf01, work_dir):
     assert_same_rows(publish.warehouse_load(spark, sf01, f"{work_dir}/a"), duckdb_rows(claims_sql.WAREHOUSE_LOAD_SQL, sf01))
     got = publish.warehouse_sql(spark, sf01, out_dir=f"{work_dir}/b")
-    assert_same_rows(got, duckdb_rows(claims_sql.REVENUE_BY_STATE_SQL, sf01))
+    assert_same_rows(got, duckdb_rows(claims_sql.PAYMENT_PER_SERVICE_SQL, sf01))
+
+
+def test_loaded_tables_answer_without_being_rebuilt(spark, sf01, work_dir):
+    publish.warehouse_load(spark, sf01, work_dir)
+    files = lambda: sorted(str(p) for p in Path(work_dir).rglob("*.parquet"))
+    before = files()
+    spark.sql(f"DROP TABLE {publish.WAREHOUSE_DATABASE}.fact_claims")
+    for statement in (publish.PAYMENT_PER_SERVICE_STATEMENT, f"SELECT count(*) FROM {publish.WAREHOUSE_DATABASE}.dim_provider"):
+        assert publish.query_warehouse(spark, f"{work_dir}/tables", statement).count() > 0
+    assert files() == before
 
 
 def test_stream_leaderboard_matches_sql(spark, sf01, work_dir):
