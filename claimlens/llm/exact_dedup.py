@@ -126,9 +126,9 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marked = docs.withColumn(mark, text_digest(text_col)).withColumn(flag, test(mark))
     maybe = marked.where(flag)
     keep = saved(
-        maybe.groupBy(F.col(mark).alias("digest")).agg(F.max(id_col).alias("keep_id")), "copies-to-keep"
+        maybe.groupBy(F.col(mark).alias("__text")).agg(F.max(id_col).alias("__keep")), "copies-to-keep"
     )
-    same = (F.col(mark) == F.col("digest")) & F.col(id_col).eqNullSafe(F.col("keep_id"))
+    same = (F.col(mark) == F.col("__text")) & F.col(id_col).eqNullSafe(F.col("__keep"))
     stay = maybe.join(keep, same, "left_semi").dropDuplicates([mark, id_col])
     return marked.where(~F.col(flag)).unionByName(stay).drop(mark, flag)
 

@@ -37,7 +37,7 @@ ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"
 
 def page_text(html: Column) -> Column:
     """Visible text of a page, one line for each block element."""
-    flat = F.regexp_replace(F.regexp_replace(html, HIDDEN, " "), r"\s+", " ")
+    flat = F.regexp_replace(F.regexp_replace(html, HIDDEN, " "), r"\s{2,}|[\n\r\t]", " ")
     text = F.regexp_replace(F.regexp_replace(flat, BLOCK, "\n"), r"<[^>]*>", "")
     for entity, char in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(char))
@@ -51,7 +51,7 @@ def host_of(url: Column) -> Column:
 
 
 def lines_of(text: Column) -> Column:
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"[\n\r]+"), F.trim)
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"[\n\r]+"), lambda line: F.trim(line))
     return F.filter(lines, lambda x: x != "")
 
 

@@ -110,13 +110,13 @@ class Packer:
     def shard(self, docs: list[tuple[int, np.ndarray]]) -> Iterator[list[tuple]]:
         index, lengths = Index([ids for _, ids in docs]), np.array([len(ids) for _, ids in docs])
         unused = np.ones(len(docs), dtype=bool)
-        seed = 0
+        seed = None
         while unused.any():
-            if not self.used or not seed:
+            if seed is None or not self.used:
                 seed = int(unused.argmax())
                 unused[seed] = False
                 yield from self.put(*docs[seed])
-            scores = index.scores(seed) if self.used else None
+            scores, seed = index.scores(seed) if self.used else None, None
             while self.used and unused.any():
                 fits = unused & (lengths <= self.window - self.used)
                 cut = not fits.any()
