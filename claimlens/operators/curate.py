@@ -58,7 +58,8 @@ def validity_condition(
     alone could skip a block whose only passing value is NaN.
     """
     positive = [(F.col(c) > 0) | F.isnan(c) for c in (charge, services)]
-    return positive[0] & positive[1] & (F.col(beneficiaries) >= min_beneficiaries)
+    known = F.col(charge).isNotNull() & F.col(services).isNotNull()
+    return known & positive[0] & positive[1] & (F.col(beneficiaries) >= min_beneficiaries)
 
 
 def claim_measures(raw: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ def _plan(df) -> str:
 
 def test_validity_filter_reaches_the_scan(spark, sf01):
     plan = _plan(claims.curated_claims(spark, sf01))
-    assert "PushedFilters: [IsNotNull(Avg_Sbmtd_Chrg), IsNotNull(Tot_Srvcs), IsNotNull(Tot_Benes)" in plan
-    assert "GreaterThanOrEqual(Tot_Benes,11)" in plan
+    pushed = plan.split("PushedFilters: [")[1].split("\n")[0]
+    for wanted in ("IsNotNull(Avg_Sbmtd_Chrg)", "IsNotNull(Tot_Srvcs)", "IsNotNull(Tot_Benes)", "GreaterThanOrEqual(Tot_Benes,11)"):
+        assert wanted in pushed
 
 
 def test_report_reads_only_needed_columns(spark, sf01):
