@@ -30,17 +30,18 @@ def _step(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node is either a centre or linked to one centre only."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("up")).unionAll(edges.select("v", F.lit(0)))
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("up"), F.count("*").alias("links"))
+    return nodes.where("up > 0 and links > 1").isEmpty()
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the smallest id reachable, for every id in ``pairs`` (``a``, ``b``)."""
     edges = pairs.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = saved(edges, "component-edges")
-    before = None
-    while not edges.isEmpty():
+    while not _are_stars(edges):
         edges = saved(_step(saved(_step(edges, larger=True), "component-edges"), larger=False), "component-edges")
-        # A star contraction never raises a link's lower end, so equal sums mean equal edges.
-        now = edges.agg(F.count("*"), F.sum(F.col("v").cast("decimal(38,0)")), F.sum(F.col("u").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(roots)

@@ -8,12 +8,12 @@ correcting for chance agreement estimates their similarity, and pairs that
 may reach the threshold are compared on their full sets.
 
 Candidates are not expanded into all pairs. Equal sets are merged first. In
-each bucket every document is compared with one head, and twice more with
-another head if it is still apart from the head's component; this joins groups
-of copies at a few comparisons a member. Only documents that remain apart are
-then compared with the rest of their bucket, and of those pairs a join keeps
-just the ones whose signatures allow a link. At similarity 0.85 a pair misses all ``BANDS`` buckets with probability
-4e-7; at 0.8 it is 5e-5.
+each bucket every document is compared with up to three heads, which joins
+groups of copies at a few comparisons a member. Only documents that remain
+outside their bucket's largest component are then compared with the rest of
+the bucket, and of those pairs a join keeps just the ones whose signatures
+allow a link. At similarity 0.85 a pair misses all ``BANDS`` buckets with
+probability 4e-7; at 0.8 it is 5e-5.
 
 Defined cases: a null text and a text without words have an empty set and
 are linked with nothing; fewer than five words make one shingle of the whole
@@ -40,8 +40,9 @@ BANDS, ROWS = 25, 5
 HASHES = 1024
 # About four standard deviations of the estimate from HASHES one-bit minima.
 SLACK = 0.07
-# Heads that the members of a bucket are compared with before the rest of the bucket.
-HEADS = 3
+# The members of a bucket are first compared with its heads: for each mask, the id that is least when combined
+# with it by exclusive or. That is the smallest id, and two from elsewhere in the range.
+HEADS = (0, 0x5555555555555555, 0x3333333333333333)
 # Ids sent to every task when the sets of candidates are built: 8 MB. More go through a shuffle.
 MOST_IDS_SENT = 1_000_000
 
@@ -119,11 +120,18 @@ def confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float) -
     return saved(both.where(100 * shared.cast("long") >= percent * whole.cast("long")).select("a", "b"), "links")
 
 
-def apart_from_head(members: DataFrame, order: Column) -> DataFrame:
-    """Members of each bucket in another component than its ``head``, the member that is first by ``order``."""
-    first = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component_id")).alias("first"))
-    heads = saved(first.select("key", F.col("first.id").alias("head"), F.col("first.component_id").alias("of")), "bucket-heads")
-    return saved(members.join(heads, "key").where("component_id <> of"), "apart-members")
+def may_link(threshold: float) -> Column:
+    """Whether the sizes and signatures of the rows ``x`` and ``y`` allow a link."""
+    sizes = F.least("x.n_shingles", "y.n_shingles") >= threshold * F.greatest("x.n_shingles", "y.n_shingles")
+    return sizes & (similarity("x.bits", "y.bits") >= threshold - SLACK)
+
+
+def apart_in_bucket(members: DataFrame) -> DataFrame:
+    """Members of each bucket that are outside the component with most members there."""
+    parts = members.groupBy("key", "component_id").count()
+    largest = parts.groupBy("key").agg(F.max(F.struct("count", "component_id")).alias("most"), F.count("*").alias("parts"))
+    main = saved(largest.where("parts > 1").select("key", F.col("most.component_id").alias("main")), "bucket-components")
+    return saved(members.join(main, "key").where("component_id <> main").drop("main"), "apart-members")
 
 
 def near_copies(
@@ -144,35 +152,27 @@ def near_copies(
     classes = full.groupBy("digest", "n_shingles").agg(F.min(F.struct("id", "keys", "bits")).alias("first"))
     first = saved(classes.select("digest", "n_shingles", "first.*"), "distinct-sets")
 
-    slots = saved(first.select("id", "n_shingles", "bits", F.explode("keys").alias("key")), "band-keys")
-    buckets = saved(slots.groupBy("key").count().where("count > 1").select("key"), "buckets")
-    members = saved(slots.join(buckets, "key").withColumn("component_id", F.col("id")), "bucket-members")
-
-    able = threshold - SLACK
-    signatures = first.select(F.col("id").alias("b"), F.col("bits").alias("head_bits"))
-    links = None
-    for turn in range(HEADS):
-        apart = apart_from_head(members, F.xxhash64("id", "key", F.lit(turn)) if turn else F.col("id"))
-        star = apart.select(F.col("id").alias("a"), F.col("head").alias("b"), "bits").distinct().join(signatures, "b")
-        near = star.where(similarity("bits", "head_bits") >= able).select("a", "b")
-        found = confirmed(docs, saved(near, "head-pairs"), width, threshold)
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        known = saved(connected_components(links), "components")
-        placed = members.drop("component_id").join(known, "id", "left")
-        members = saved(placed.withColumn("component_id", F.coalesce("component_id", "id")), "bucket-members")
-
-    x, y = apart_from_head(members, F.col("id")).alias("x"), members.alias("y")
-    may = (
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.component_id") != F.col("y.component_id"))
-        & (F.least("x.n_shingles", "y.n_shingles") >= threshold * F.greatest("x.n_shingles", "y.n_shingles"))
-        & (similarity("x.bits", "y.bits") >= able)
-    )
-    rest = x.join(y, may).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+    slots = first.select("id", F.explode("keys").alias("key"))
+    heads = [F.min(F.col("id").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in HEADS]
+    buckets = slots.groupBy("key").agg(F.count("*").alias("n"), F.array_distinct(F.array(*heads)).alias("heads"))
+    buckets = saved(buckets.where("n > 1").drop("n"), "buckets")
+    signatures = first.select("id", "n_shingles", "bits")
+    members = saved(slots.join(buckets, "key").join(signatures, "id"), "bucket-members")
+
+    star = members.select("id", "n_shingles", "bits", F.explode("heads").alias("head")).where("id <> head").distinct()
+    near = star.alias("x").join(signatures.alias("y"), (F.col("x.head") == F.col("y.id")) & may_link(threshold))
+    pairs = saved(near.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), "head-pairs")
+    known = connected_components(confirmed(docs, pairs, width, threshold))
+
+    placed = members.drop("heads").join(known, "id", "left")
+    members = saved(placed.withColumn("component_id", F.coalesce("component_id", "id")), "bucket-members")
+    x, y = apart_in_bucket(members).alias("x"), members.alias("y")
+    others = (F.col("x.key") == F.col("y.key")) & (F.col("x.component_id") != F.col("y.component_id"))
+    rest = x.join(y, others & may_link(threshold))
+    rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
     found = confirmed(docs, saved(rest, "other-pairs"), width, threshold)
-    joined = known if found.isEmpty() else saved(connected_components(links.unionByName(found)), "components")
+    stars = known.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+    joined = known if found.isEmpty() else connected_components(stars.unionByName(found))
     of_class = saved(
         first.join(joined, "id", "left").select("digest", "n_shingles", F.coalesce("component_id", "id").alias("component_id")),
         "class-components",
