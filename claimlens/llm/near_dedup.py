@@ -127,11 +127,11 @@ def may_link(threshold: float) -> Column:
 
 
 def apart_in_bucket(members: DataFrame) -> DataFrame:
-    """Members of each bucket that are outside the component with most members there."""
+    """Members of each bucket that are outside ``main``, the component with most members there."""
     parts = members.groupBy("key", "component_id").count()
     largest = parts.groupBy("key").agg(F.max(F.struct("count", "component_id")).alias("most"), F.count("*").alias("parts"))
     main = saved(largest.where("parts > 1").select("key", F.col("most.component_id").alias("main")), "bucket-components")
-    return saved(members.join(main, "key").where("component_id <> main").drop("main"), "apart-members")
+    return saved(members.join(main, "key").where("component_id <> main"), "apart-members")
 
 
 def near_copies(
@@ -157,7 +157,7 @@ def near_copies(
     buckets = slots.groupBy("key").agg(F.count("*").alias("n"), F.array_distinct(F.array(*heads)).alias("heads"))
     buckets = saved(buckets.where("n > 1").drop("n"), "buckets")
     signatures = first.select("id", "n_shingles", "bits")
-    members = saved(slots.join(buckets, "key").join(signatures, "id"), "bucket-members")
+    members = saved(slots.join(buckets, "key").join(first.drop("digest"), "id"), "bucket-members")
 
     star = members.select("id", "n_shingles", "bits", F.explode("heads").alias("head")).where("id <> head").distinct()
     near = star.alias("x").join(signatures.alias("y"), (F.col("x.head") == F.col("y.id")) & may_link(threshold))
@@ -168,8 +168,11 @@ def near_copies(
     members = saved(placed.withColumn("component_id", F.coalesce("component_id", "id")), "bucket-members")
     x, y = apart_in_bucket(members).alias("x"), members.alias("y")
     others = (F.col("x.key") == F.col("y.key")) & (F.col("x.component_id") != F.col("y.component_id"))
-    rest = x.join(y, others & may_link(threshold))
-    rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+    # A pair comes once: from the least key that both have, and from the larger id if both are outside the main component.
+    one_side = (F.col("y.component_id") == F.col("x.main")) | (F.col("x.id") > F.col("y.id"))
+    one_bucket = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+    rest = x.join(y, others & one_side & may_link(threshold) & one_bucket)
+    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     found = confirmed(docs, saved(rest, "other-pairs"), width, threshold)
     stars = known.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
     joined = known if found.isEmpty() else connected_components(stars.unionByName(found))
