@@ -18,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ from tokenizers import Tokenizer
 from claimlens.llm.words import BLANKS, small_batches
 from claimlens.sources.tables import read_table
 
-# Fragments that a worker remembers, some 150 bytes each.
-REMEMBERED = 300_000
+# Fragments in each half of a worker's memory, some 150 bytes each.
+REMEMBERED = 400_000
+# Unknown fragments encoded as one text: enough to share its fixed cost, few enough to stay in the processor's cache.
+TOGETHER = 100
 # Bytes of text encoded at a time; the library needs some 100 times as much for it.
 PART = 1 << 20
 
@@ -60,7 +63,11 @@ def loose_ends(tokens: dict[int, bytes]) -> bytes:
 
 
 class FragmentEncoder:
-    """Encodes texts by looking up fragments; unknown ones are encoded together, once."""
+    """Encodes texts by looking up fragments; unknown ones are encoded together, once.
+
+    When ``known`` is full it becomes ``older``, and only what is met again
+    moves back, so frequent fragments stay and rare ones are forgotten.
+    """
 
     def __init__(self, definition: str, cut, loose: bytes = b"") -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -70,6 +77,7 @@ class FragmentEncoder:
         self.cut = cut
         self.loose = loose + BLANKS
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _learn(self, fragments: list[bytes], joint: bytes) -> None:
         """Encode fragments as one text and tell their ids apart by where each token starts."""
@@ -85,19 +93,28 @@ class FragmentEncoder:
     def encode(self, texts: list[str | None], joint: bytes = b"") -> list[bytes]:
         cut = [self.cut((text or "").encode("utf-8", "replace")) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = sorted(set().union(*cut).difference(self.known))
+            self.older, self.known = self.known, {}
+        missing = set().union(*cut).difference(self.known)
+        self.known |= {x: self.older[x] for x in missing.intersection(self.older)}
+        new = sorted(missing.difference(self.older))
         # These have a certain cut on both sides in whatever order they are joined.
         safe = [x for x in new if joint or (x[0] in BLANKS and x[-1] not in self.loose)]
-        if safe:
-            self._learn(safe, joint)
+        for at in range(0, len(safe), TOGETHER):
+            self._learn(safe[at : at + TOGETHER], joint)
         for fragment in set(new).difference(safe):
             self._learn([fragment], joint)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> FragmentEncoder:
+    """An encoder for a tokenizer that drops blanks, which mark certain cuts. A worker keeps it from task to task."""
+    return FragmentEncoder(definition, bytes.split)
+
+
+@lru_cache(maxsize=1)
 def forced_boundary_encoder(definition: str) -> FragmentEncoder:
-    """An encoder of a byte-level vocabulary that cuts where a word ends, unless with a loose end."""
+    """An encoder of a byte-level vocabulary that cuts where a word ends, unless with a loose end. A worker keeps it from task to task."""
     loose = loose_ends(token_bytes(definition))
     blank, word = b"[%b]" % BLANKS, b"[^%b]" % BLANKS
     further = b"(?:(?<=[%b])%b+%b*)*" % (re.escape(loose), blank, word) if loose else b""

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.bpe import PART, FragmentEncoder, read_definition
+from claimlens.llm.bpe import PART, read_definition, word_encoder
 from claimlens.llm.store import saved
 from claimlens.llm.words import mix, small_batches
 from claimlens.sources.tables import read_table
@@ -42,8 +42,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The tokenizer drops blanks, so texts are encoded word by word.
-        encoder = FragmentEncoder(definition.value, bytes.split)
+        encoder = word_encoder(definition.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in small_batches(batches, size=PART):
             ids = [x + end for x in encoder.encode(batch.column("text").to_pylist(), joint=b" ")]
