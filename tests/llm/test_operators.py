@@ -115,6 +115,20 @@ def test_encoding_equals_the_library_and_decodes(docs):
         assert row.text == text
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_forgotten_fragments_are_encoded_again(monkeypatch, name):
+    monkeypatch.setattr(bpe, "REMEMBERED", 5)
+    monkeypatch.setattr(bpe, "TOGETHER", 3)
+    definition = bpe.read_definition(name)
+    by_word = name.startswith("word")
+    encoder = bpe.FragmentEncoder(definition, bytes.split) if by_word else bpe.forced_boundary_encoder(definition)
+    whole = Tokenizer.from_str(definition)
+    for text in [_long(1, 20), _long(2, 20), TEXTS[11], _long(1, 20), "", _long(2, 20)] * 2:
+        ids = encoder.encode([text], joint=b" " if by_word else b"")[0]
+        assert np.frombuffer(ids, dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 5 + 20 + len(TEXTS[11])
+
+
 def test_packing_places_every_token_once_without_padding(docs):
     rows = packing.pack(docs, "word_bpe_49k.json", end_id=1).collect()
     whole = Tokenizer.from_str(bpe.read_definition("word_bpe_49k.json"))
