@@ -1,0 +1,148 @@
+"""The best BM25 neighbour of every document, out of the whole corpus.
+
+Documents are cut into blocks whose term counts lie in the cluster's shared
+folder. A task takes one block of queries past every block of the corpus, so
+no pair of documents is left out; the work grows with the square of their
+number. Terms that many documents have are scored as a product of dense
+matrices, the others from their postings.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimlens.llm.arrays import map_array, write_array
+from claimlens.llm.store import saved
+from claimlens.llm.words import small_batches
+from claimlens.session import new_work_dir
+
+K1, B = 1.2, 0.75
+BLOCK_TOKENS = 1 << 19
+# Terms in more than this share of the documents go into the dense matrices.
+DENSE = 1 / 16
+POSTING = np.dtype([("doc", "<i4"), ("term", "<i4"), ("weight", "<f4")])
+
+
+class Terms(NamedTuple):
+    """``idf`` of each term, and its ``column`` in the dense matrices or -1."""
+
+    idf: np.ndarray
+    column: np.ndarray
+
+
+def postings(docs: list[np.ndarray], mean_length: float) -> np.ndarray:
+    """Terms of each document with their BM25 weight before the idf, by term."""
+    lengths = np.array([len(x) for x in docs])
+    owner = np.repeat(np.arange(len(docs), dtype=np.int64), lengths)
+    pairs, tf = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + owner, return_counts=True)
+    found = np.zeros(len(pairs), dtype=POSTING)
+    found["term"], found["doc"] = np.divmod(pairs, len(docs))
+    found["weight"] = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[found["doc"]] / mean_length))
+    return found
+
+
+def term_table(df: np.ndarray, n_docs: int) -> Terms:
+    """Terms in half of the documents or more carry no weight."""
+    idf = np.log((n_docs - df + 0.5) / (df + 0.5)).clip(0).astype("f4")
+    dense = (idf > 0) & (df > DENSE * n_docs)
+    return Terms(idf, np.where(dense, np.cumsum(dense) - 1, -1))
+
+
+class Queries:
+    """A block of documents whose distinct terms are asked for."""
+
+    def __init__(self, found: np.ndarray, n: int, terms: Terms) -> None:
+        self.n, self.terms = n, terms
+        column = terms.column[found["term"]]
+        self.dense = np.zeros((n, terms.column.max(initial=-1) + 1), dtype="f4")
+        self.dense[found["doc"][column >= 0], column[column >= 0]] = terms.idf[found["term"][column >= 0]]
+        rare = found[(column < 0) & (terms.idf[found["term"]] > 0)]
+        self.doc = rare["doc"].astype(np.int64)
+        self.bounds = np.searchsorted(rare["term"], np.arange(len(terms.idf) + 1))
+
+    def scores(self, found: np.ndarray, n: int) -> np.ndarray:
+        """BM25 score of each of ``n`` documents (columns) for each query (rows)."""
+        column = self.terms.column[found["term"]]
+        common, rare = found[column >= 0], found[column < 0]
+        weights = np.zeros((n, self.dense.shape[1]), dtype="f4")
+        weights[common["doc"], column[column >= 0]] = common["weight"]
+        first = self.bounds[rare["term"]]
+        size = self.bounds[rare["term"] + 1] - first
+        at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        cell = self.doc[at] * n + np.repeat(rare["doc"], size)
+        value = np.repeat(rare["weight"] * self.terms.idf[rare["term"]], size)
+        return self.dense @ weights.T + np.bincount(cell, value, self.n * n).reshape(self.n, n).astype("f4")
+
+
+def best_neighbours(tokens: DataFrame) -> DataFrame:
+    """``row``, ``best`` and ``score`` for the columns ``row``, ``n`` and ``ids`` of a saved table.
+
+    Of equal scores the first in the table wins. A document that shares no
+    weighty term with another has itself as ``best``.
+    """
+    spark = tokens.sparkSession
+    n_docs, total = tokens.agg(F.count("*"), F.sum("n")).first()
+    folder, mean_length = new_work_dir(spark, "bm25-blocks"), (total or 0) / max(1, n_docs)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in small_batches(batches, "ids", BLOCK_TOKENS * 4):
+            found = postings([np.frombuffer(x, dtype="<u4") for x in batch.column("ids").to_pylist()], mean_length)
+            write_array(f"{folder}/{block}.rows", batch.column("row").to_numpy().astype("<i8"))
+            write_array(f"{folder}/{block}.postings", found)
+            term, df = np.unique(found["term"], return_counts=True)
+            yield pa.record_batch({"block": np.full(len(term), block), "term": term.astype("i8"), "df": df.astype("i8")})
+            block += 1
+
+    counts = saved(tokens.select("row", "ids").mapInArrow(write, "block long, term long, df long"), "bm25-terms")
+    blocks = sorted(r.block for r in counts.select("block").distinct().collect())
+    # No more rows than the tokenizer has tokens.
+    found = counts.groupBy("term").agg(F.sum("df").alias("df")).collect()
+    df = np.zeros(max((r.term for r in found), default=0) + 1)
+    for term, n in found:
+        df[term] = n
+    terms = spark.sparkContext.broadcast(term_table(df, n_docs))
+
+    def load(block: int) -> tuple[np.ndarray, np.ndarray]:
+        return map_array(f"{folder}/{block}.rows", "<i8"), map_array(f"{folder}/{block}.postings", POSTING)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in (blocks[i] for batch in batches for i in batch.column("id").to_pylist()):
+            rows, found = load(own)
+            queries = Queries(found, len(rows), terms.value)
+            best, score = np.array(rows), np.zeros(len(rows), dtype="f4")
+            for block in blocks:
+                others, theirs = load(block)
+                scores = queries.scores(theirs, len(others))
+                if block == own:
+                    np.fill_diagonal(scores, 0)
+                top = scores.argmax(axis=1)
+                value = scores[np.arange(len(rows)), top]
+                best, score = np.where(value > score, others[top], best), np.maximum(score, value)
+            yield pa.record_batch({"row": np.array(rows), "best": best, "score": score.astype("f8")})
+
+    asked = spark.range(0, len(blocks), 1, max(1, len(blocks)))
+    return saved(asked.mapInArrow(search, "row long, best long, score double"), "neighbours")
+
+
+def grouped(links: DataFrame) -> DataFrame:
+    """``row``, its ``hub`` and the ``area`` of that hub, so that sorting by both brings neighbours together.
+
+    A document that is the best neighbour of others is a hub, and they come to
+    it. A hub lies in the area of its own best neighbour if more come to that one,
+    or as many and it is earlier, so two copies of a text stay together.
+    """
+    claims = saved(links.where("row <> best").groupBy(F.col("best").alias("hub")).agg(F.count("*").alias("n")), "hubs")
+    own = links.join(claims.select(F.col("hub").alias("row"), "n"), "row", "left")
+    own = saved(own.select("row", "best", "n", F.when(F.col("n").isNull(), F.col("best")).otherwise(F.col("row")).alias("hub")), "hub-of")
+    above = own.where("n is not null").select("hub", "best", "n").join(claims.toDF("best", "more"), "best", "left")
+    joins = F.expr("more > n or more = n and best < hub")
+    areas = above.select("hub", F.when(joins, F.col("best")).otherwise(F.col("hub")).alias("area"))
+    return own.select("row", "hub").join(areas, "hub", "left").select("row", "hub", F.coalesce("area", "hub").alias("area"))

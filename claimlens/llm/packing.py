@@ -1,11 +1,12 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-Documents are ordered by a MinHash of their token pairs, which brings related
-ones together, and dealt out in ranges. A task walks through its range in
-shards of about ``SHARD_TOKENS`` tokens and builds a BM25 inverted index over
-each. The first unused document is the seed of a window; the index returns its
-unused neighbours, best first, and those that fit fill the window. When none
-fits, the best one is cut and its rest is the seed of the next window.
+Every document looks for its best BM25 neighbour in the whole corpus. Documents
+are ordered so that those with the same neighbour lie beside it, and dealt out
+in ranges. A task walks through its range in shards of about ``SHARD_TOKENS``
+tokens and builds a BM25 inverted index over each. The first unused document
+is the seed of a window; the index returns its unused neighbours, best first,
+and those that fit fill the window. When none fits, the best one is cut and its
+rest is the seed of the next window.
 
 Windows run on from shard to shard, so only a task's last one can be short. It
 is cut into sequences whose lengths are powers of two, which need no padding.
@@ -26,40 +27,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.bpe import PART, read_definition, word_encoder
+from claimlens.llm.neighbours import K1, B, best_neighbours, grouped
 from claimlens.llm.store import saved
-from claimlens.llm.words import mix, small_batches
+from claimlens.llm.words import small_batches
 from claimlens.sources.tables import read_table
 
 WINDOW = 2048
 SHARD_TOKENS = 1 << 19
 # Tokens of a task's range: 64 MB of ids.
 TASK_TOKENS = 1 << 24
-K1, B = 1.2, 0.75
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``id``, its place ``near`` related documents, the token count ``n`` and ``ids``."""
+    """``id``, a number ``row`` of its own, the token count ``n`` and ``ids``."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition.value)
         end = np.array([end_id], dtype="<u4").tobytes()
+        row = TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, size=PART):
             ids = [x + end for x in encoder.encode(batch.column("text").to_pylist(), joint=b" ")]
-            near = []
-            for x in ids:
-                tokens = np.frombuffer(x, dtype="<u4").astype(np.uint64)
-                near.append(int(mix(tokens[:-1] << np.uint64(32) | tokens[1:]).min(initial=1 << 63) >> np.uint64(1)))
             yield pa.record_batch(
                 {
                     "id": batch.column("id").cast(pa.int64()),
-                    "near": pa.array(near, pa.int64()),
+                    "row": pa.array(range(row, row + len(ids)), pa.int64()),
                     "n": pa.array([len(x) // 4 for x in ids], pa.int64()),
                     "ids": pa.array(ids, pa.binary()),
                 }
             )
+            row += len(ids)
 
-    return docs.mapInArrow(run, "id long, near long, n long, ids binary")
+    return docs.mapInArrow(run, "id long, row long, n long, ids binary")
 
 
 class Index:
@@ -180,7 +179,9 @@ def pack(
         yield from table(packer.rest())
 
     schema = "id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
-    dealt = tokens.repartitionByRange(max(1, -(-total // TASK_TOKENS)), "near", "id").sortWithinPartitions("near", "id")
+    placed = tokens.join(saved(grouped(best_neighbours(tokens)), "places"), "row")
+    place = ["area", "hub", "row"]
+    dealt = placed.repartitionByRange(max(1, -(-total // TASK_TOKENS)), *place).sortWithinPartitions(*place)
     return dealt.select("id", "ids").mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 

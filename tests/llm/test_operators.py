@@ -17,6 +17,7 @@ from claimlens.llm import (
     language_id,
     line_dedup,
     near_dedup,
+    neighbours,
     packing,
     secret_scan,
     toxicity,
@@ -151,6 +152,29 @@ def test_neighbours_share_a_window():
     assert set(same) == {1}
 
 
+def test_the_best_neighbour_is_found_in_any_block(spark, monkeypatch):
+    # 240 documents in blocks of about 15; those of a topic are 40 rows apart.
+    monkeypatch.setattr(neighbours, "BLOCK_TOKENS", 1000)
+    random = np.random.RandomState(4)
+    ids = [np.append(random.randint(0, 400, 50), 1000 + 20 * (i % 40) + random.randint(0, 20, 15)) for i in range(240)]
+    rows = [(i, len(x), bytearray(x.astype("<u4").tobytes())) for i, x in enumerate(ids)]
+    tokens = spark.createDataFrame(rows, "row long, n long, ids binary").repartitionByRange(3, "row")
+    links = neighbours.best_neighbours(tokens)
+    n, df = len(ids), np.bincount(np.concatenate([np.unique(x) for x in ids]))
+    idf = np.log((n - df + 0.5) / (df + 0.5)).clip(0)
+    tf = np.array([np.bincount(x, minlength=len(df)) for x in ids])
+    scores = (tf > 0) @ (idf * tf * 2.2 / (tf + 1.2)).T
+    np.fill_diagonal(scores, 0)
+    got = {r.row: r for r in links.collect()}
+    assert len(got) == n
+    for i, row in got.items():
+        assert row.score == pytest.approx(scores[i].max(), rel=1e-4) == pytest.approx(scores[i, row.best], rel=1e-4)
+    order = [r.row for r in neighbours.grouped(links).orderBy("area", "hub", "row").collect()]
+    at = np.argsort(order)
+    near = np.mean([abs(at[i] - at[row.best]) < 20 for i, row in got.items()])
+    assert sorted(order) == list(range(n)) and near > 0.7
+
+
 def test_language_of_held_out_text(spark):
     sound = {"aa": "the of and ing tion", "bb": "der die und ung keit", "cc": "les des est eux que", "dd": "los que y ción ar"}
     random = np.random.RandomState(1)
