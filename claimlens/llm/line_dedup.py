@@ -1,19 +1,22 @@
 """Boilerplate lines of a site, found by how many of its pages carry them.
 
 For every host, the number of pages with a line is divided by the host's
-number of pages; lines above a ratio are menus, banners and footers and are
-dropped from the host's pages. Everything is DataFrame expressions.
+number of pages. Lines above a high ratio are menus and footers of the whole
+site. Links, advertisements and footers that take turns are each on a small
+share of the pages, but on many more than a line of an article: lines above a
+low ratio go too if they are on enough pages. Everything is DataFrame expressions.
 
 A page sends only the hashes of its distinct lines to be counted, and counts
 are summed before they are shuffled, so a host with a third of all pages is no
 burden to one task. A host's boilerplate is short by construction: its lines'
 ratios sum to the mean number of lines a page, so no more than that mean
-divided by ``ratio`` can exceed it.
+divided by ``turn_ratio`` can exceed it.
 
 Defined cases: null text or markup gives no lines and an empty text; a line
 that occurs twice in a page counts once; blank lines are no lines; pages whose
 url names no host are returned whole, for there is no site to compare with; a
-line must occur on ``min_pages`` pages, so small sites keep their content.
+line must occur on ``min_pages`` pages, or on ``turn_pages`` below the high
+ratio, so small sites keep their content.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ from claimlens.sources.tables import read_table
 
 RATIO = 0.3
 MIN_PAGES = 3
+# For lines that take turns with others.
+TURN_RATIO = 0.01
+TURN_PAGES = 5
 
 HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>"
 BLOCK = (
@@ -62,6 +68,8 @@ def drop_site_boilerplate(
     text_col: str = "text",
     ratio: float = RATIO,
     min_pages: int = MIN_PAGES,
+    turn_ratio: float = TURN_RATIO,
+    turn_pages: int = TURN_PAGES,
 ) -> DataFrame:
     """One row per page: id, site, ``n_lines``, ``n_dropped`` and the ``text`` that is left."""
     lined = pages.select(
@@ -75,10 +83,12 @@ def drop_site_boilerplate(
         .select("site", F.explode(hashes).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_pages)
+        .where(F.col("n") >= min(min_pages, turn_pages))
     )
+    whole_site = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages"))
+    in_turn = (F.col("n") >= turn_pages) & (F.col("n") > turn_ratio * F.col("pages"))
     common = saved(
-        counts.join(totals, "site").where(F.col("n") > ratio * F.col("pages")).groupBy("site").agg(
+        counts.join(totals, "site").where(whole_site | in_turn).groupBy("site").agg(
             F.collect_list("line").alias("common")
         ),
         "site-boilerplate",

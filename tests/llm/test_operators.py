@@ -244,3 +244,11 @@ def test_lines_that_a_site_repeats_go(spark):
     page = "<style>p{}</style><P>a &lt; b<br>c</p><!-- x --><script>var t='</p>'</script>\n<b>d</b>e"
     text = spark.range(1).select(line_dedup.lines_of(line_dedup.page_text(F.lit(page)))).first()[0]
     assert text == ["a < b", "c", "de"]
+
+
+def test_lines_that_take_turns_on_a_site_go(spark):
+    # Ten advertisements on a tenth of 300 pages each; article lines are on one page, or on the four copies of it.
+    text = lambda i: f"ad {i % 10}\nstory {i}\ntale {i // 4}"
+    rows = spark.createDataFrame([(i, "big", text(i)) for i in range(300)], "page_id bigint, host string, text string")
+    got = {r.page_id: (r.text, r.n_dropped) for r in line_dedup.drop_site_boilerplate(rows).collect()}
+    assert got == {i: (f"story {i}\ntale {i // 4}", 1) for i in range(300)}
