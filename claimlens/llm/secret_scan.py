@@ -33,6 +33,25 @@ KINDS = ("assign", "access", "hex", "random")
 FIRST, SIZE = 33, 94
 LEAST_RATIO = 0.7
 SAMPLE_DOCS = 20_000
+RANDOM_STRINGS = 2_000
+# Ordinary identifiers and words, for texts that have few of their own.
+COMMON = (
+    "application_configuration authentication-required background_color command_line_arguments communication"
+    " connection_timeout created_timestamp customer_information data_directory description development-environment"
+    " documentation environment_variables experimental_features getElementById government implementation"
+    " international-relations javascript_framework maximum_number_of_connections mother-in-law notification_preferences"
+    " organization_identifier performance_measurement processing_instructions question_and_answer requestAnimationFrame"
+    " responsibilities search_results_page state-of-the-art subscription_management temperature_measurement"
+    " transportation understanding university_department very-well-known window_background_width yesterday_afternoon"
+    " acknowledgement advertisement biographical championship characteristics circumstances comfortable comprehensive"
+    " congratulations consequently demonstration encyclopedia entertainment establishment extraordinary headquarters"
+    " independently infrastructure knowledgeable manufacturing mathematical neighbourhood nevertheless opportunities"
+    " psychological qualifications recommendations representatives simultaneously straightforward technological"
+    " Geschwindigkeit Verantwortung Wissenschaft aujourd_hui environnement gouvernement desarrollo investigaciones"
+)
+RULES = " ".join(mark * 40 for mark in "-=_/+")
+# So often each of them counts, as words recur in running text.
+COMMON_COUNT = 20
 NO_SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -156,22 +175,35 @@ def redact(docs: DataFrame, model: list[float], text_col: str = "text", mark: st
     return marked.withColumn(text_col, clean).select(docs.columns)
 
 
+def random_strings(spark: SparkSession, n: int = RANDOM_STRINGS) -> DataFrame:
+    """``n`` strings of each usual key alphabet, the same in every run, as column ``value``."""
+    digest = F.sha2(F.col("id").cast("string"), 512)
+    mixed = F.base64(F.unhex(digest))
+    plain = F.regexp_replace(mixed, "[^A-Za-z0-9]", "")
+    keys = F.array(mixed, F.translate(mixed, "+/", "-_"), plain, F.upper(plain), F.lower(plain), digest)
+    return spark.range(n).select(F.explode(keys).alias("value"))
+
+
 def samples_from(docs: DataFrame, text_col: str = "text", plain_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Labelled samples out of a corpus: what the patterns match, and its ordinary long words.
+    """Labelled samples: random strings, and ordinary long words of a corpus beside a few common ones.
 
-    Secrets come from every document, ordinary words from about ``plain_docs``
-    documents, chosen by a hash of their text.
+    The random strings do not come from the corpus, so a key is found whatever
+    other keys are there. The words are those of about ``plain_docs`` documents,
+    chosen by a hash of their text.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    keys = F.concat(F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)), F.regexp_extract_all("text", F.lit(HEX), F.lit(0)))
     some = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(1, docs.count()))) < plain_docs)
     words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z_-]{8,}\b"), F.lit(0))
-    secrets = texts.where(F.col("text").rlike(f"{ACCESS}|{HEX}")).select(F.explode(keys).alias("value"), F.lit(True).alias("is_secret"))
-    plain = some.where(~F.col("text").rlike(f"{ACCESS}|{HEX}|{ASSIGN}"))
-    return secrets.unionByName(plain.select(F.explode(words).alias("value"), F.lit(False).alias("is_secret")))
+    plain = some.where(~F.col("text").rlike(f"{ACCESS}|{HEX}|{ASSIGN}")).select(F.explode(words).alias("value"))
+    forms = F.split(F.concat_ws(" ", F.lit(COMMON), F.upper(F.lit(COMMON)), F.translate(F.lit(COMMON), "_", "/"), F.lit(RULES)), " ")
+    common = spark.range(1).select(F.explode(forms).alias("value"))
+    common = common.crossJoin(spark.range(COMMON_COUNT)).select("value")
+    secrets = random_strings(spark).withColumn("is_secret", F.lit(True))
+    return secrets.unionByName(plain.unionByName(common).withColumn("is_secret", F.lit(False)))
 
 
 def documents_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credentials in every document, with models trained on the documents' own strings."""
+    """Credentials in every document, with models trained on random strings and the documents' own words."""
     docs = read_table(spark, data_dir, "documents")
     return scan(docs, train_models(samples_from(docs)))

@@ -252,3 +252,14 @@ def test_lines_that_take_turns_on_a_site_go(spark):
     rows = spark.createDataFrame([(i, "big", text(i)) for i in range(300)], "page_id bigint, host string, text string")
     got = {r.page_id: (r.text, r.n_dropped) for r in line_dedup.drop_site_boilerplate(rows).collect()}
     assert got == {i: (f"story {i}\ntale {i // 4}", 1) for i in range(300)}
+
+
+def test_a_random_key_is_found_without_others_beside_it(spark):
+    # Keys made up for the test.
+    keys = ["q7Zt/Kx2+Lw9VbR4mYc8NdE1sHgU", "Xk3vQ9pLz7RtB2nWm5JyC8dF", "hq3x9zk2vw7jt5rb8mnc4pyd"]
+    words = ["internationalization_settings", "well-known-representatives", "usr/local/share/documentation"]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(keys + words)], "doc_id bigint, text string")
+    for own in (docs, docs.where("doc_id = 0")):
+        model = secret_scan.train_models(secret_scan.samples_from(own))
+        found = {r.doc_id: r.spans for r in secret_scan.scan(docs, model).collect()}
+        assert found == {i: f"random:0:{len(x)}" if i < 3 else "" for i, x in enumerate(keys + words)}
