@@ -8,8 +8,9 @@ jobs then keep the latest usable response per offset and land its records.
 
 The offsets are split into ranges of ``pages_per_partition`` pages; each
 range is one input partition, fetched whole by one task, so an empty page
-hides no later one. Without a cap, the end is looked for first: at the
-smallest power of two of pages, 16 at least, that is empty, as is its double.
+hides no later one. Without a cap, the end is looked for first: the smallest
+power of two of pages, 16 at least, after which as many pages again are all
+empty. The log says where that is.
 Concurrency is therefore the number of partitions running at once, which a
 caller bounds with ``pages_per_partition``.
 
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import urllib.error
 import urllib.request
 from collections.abc import Callable
@@ -35,6 +37,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+log = logging.getLogger(__name__)
+
 SCHEMA = "request_offset bigint, request_size int, fetched_at timestamp, status_code int, body string"
 
 
@@ -54,11 +58,11 @@ def _fetch(base: str, size: int, offset: int, timeout_s: float) -> tuple[int, st
 
 
 def end_of_pages(is_empty: Callable[[int], bool]) -> int:
-    """A number of pages beyond which there are none, from looking at a few page numbers."""
+    """The page number at which a whole range of empty pages begins; each range is as long as all before it."""
     pages = 16
-    while not (is_empty(pages) and is_empty(2 * pages)):
+    while not all(is_empty(page) for page in range(pages, 2 * pages + 1)):
         pages *= 2
-    return 2 * pages
+    return pages
 
 
 def _is_empty_array(body: str) -> bool:
@@ -80,6 +84,7 @@ class PagedJsonReader(DataSourceReader):
         cap = self.cap
         if cap is None:
             cap = self.size * end_of_pages(lambda page: _is_empty_array(self._get(page * self.size)[1]))
+            log.warning("No records at offsets %d to %d; the fetch stops there", cap, 2 * cap)
         offsets = list(range(0, cap, self.size))
         step = self.pages_per_partition
         return [OffsetRange(offsets[i], offsets[min(i + step, len(offsets)) - 1] + 1) for i in range(0, len(offsets), step)]

@@ -53,7 +53,7 @@ def test_odd_bodies(spark):
     assert [(r.HCPCS_Cd, r.Tot_Srvcs) for r in got] == [("a", None), (None, None), ("b", 12.0)]
 
 
-@pytest.mark.parametrize("full", [{0, 1, 2}, {0, 5}, set(), set(range(40)) - {16}])
+@pytest.mark.parametrize("full", [{0, 1, 2}, {0, 5}, set(), set(range(40)) - {16}, set(range(64)) - {16, 32}, {0, 32}])
 def test_end_of_pages_lies_behind_every_page(full):
     assert end_of_pages(lambda page: page not in full) > max(full, default=0)
 
