@@ -41,14 +41,14 @@ def _words(n: int) -> list[str]:
 
 
 def windows(docs: DataFrame, n: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang`` and, for each word, the columns ``w1`` to ``wn``: the word and those after it in its piece."""
+    """``lang`` and a ``window`` for each word: the word and up to ``n - 1`` after it in its piece, with blanks between."""
     lower = F.translate(F.col(text_col), string.ascii_uppercase, string.ascii_lowercase)
     pieces = docs.select(
         F.coalesce(lang_col, F.lit("und")).alias("lang"), F.explode(F.split(lower, PIECE_ENDS)).alias("piece")
     )
     words = pieces.select("lang", F.array_remove(F.split("piece", BLANKS), "").alias("w1")).where(F.size("w1") > 0)
     leads = words.select("lang", "w1", *(F.slice("w1", k, F.size("w1")).alias(f"w{k}") for k in range(2, n + 1)))
-    return leads.select("lang", F.inline(F.arrays_zip(*_words(n))))
+    return leads.select("lang", F.inline(F.arrays_zip(*_words(n)))).select("lang", F.concat_ws(" ", *_words(n)).alias("window"))
 
 
 def phrase_counts(docs: DataFrame, n: int, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -57,9 +57,12 @@ def phrase_counts(docs: DataFrame, n: int, least: int, text_col: str = "text", l
     The empty phrase has the number of all words.
     """
     names = _words(n)
-    longest = windows(docs, n, text_col, lang_col).groupBy("lang", *names).agg(F.count("*").alias("f"))
-    # The last word of a rare window is of no further use; without it such windows add up before they are shuffled again.
-    longest = longest.withColumn(names[-1], F.when(F.col("f") >= least, F.col(names[-1])))
+    every = windows(docs, n, text_col, lang_col).groupBy("lang", "window").agg(F.count("*").alias("f"))
+    # The last word of a rare window is of no further use; without it far fewer windows are left to roll up.
+    useful = F.when(F.col("f") >= least, F.col("window")).otherwise(F.substring_index("window", " ", n - 1))
+    longest = every.groupBy("lang", useful.alias("window")).agg(F.sum("f").alias("f"))
+    longest = longest.withColumn("words", F.split("window", " "))
+    longest = longest.select("lang", "f", *(F.get("words", F.lit(k)).alias(name) for k, name in enumerate(names)))
     sums = longest.rollup("lang", *names).agg(F.sum("f").alias("f"), F.grouping_id().alias("rolled"))
     # One bit for each column that is rolled up, the last word's first.
     size = F.lit(n) - F.length(F.regexp_replace(F.bin("rolled"), "0", ""))
