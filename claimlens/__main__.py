@@ -1,6 +1,7 @@
 """Command-line entry point, for ``spark-submit`` or ``python -m claimlens``.
 
-    python -m claimlens refresh --data DIR --out DIR        land, curate and publish, load, train and log
+    python -m claimlens refresh --data DIR --out DIR [--api URL]
+                                                            land, curate and publish, load, train and log
     python -m claimlens publish --data DIR --out DIR        curated, partitioned and star outputs
     python -m claimlens ingest  --data DIR --out DIR [--cap N]
     python -m claimlens report NAME --data DIR --out DIR    one report, written as a new Parquet version
@@ -17,6 +18,7 @@ import sys
 
 from claimlens.plans import claims, ingest, modeling, publish, refresh, runs
 from claimlens.session import build_session
+from claimlens.sources.fetching import http_source
 from claimlens.sources.paged_api import read_paged_api
 from claimlens.sources.sinks import write_dataset
 from claimlens.sources.tables import read_claim_pages
@@ -60,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=["refresh", "publish", "ingest", "report"])
     parser.add_argument("name", nargs="?", help="report name, for the report job")
     parser.add_argument("--data", default="", help="folder with the input tables")
-    parser.add_argument("--api", help="address of the paged source, or a folder of its pages, for the ingest job")
+    parser.add_argument("--api", help="address of the paged source; for the ingest job also a folder of its pages")
     parser.add_argument("--page-size", type=int, default=5000)
     parser.add_argument("--out", required=True)
     parser.add_argument("--cap", type=int, default=None)
@@ -68,12 +70,13 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session("claimlens-" + args.job)
     if args.job == "refresh":
-        stages = refresh.full_refresh(spark, args.data, args.out).collect()
-        for row in stages:
+        source = http_source(args.api, args.page_size, args.cap) if args.api else None
+        for row in refresh.full_refresh(spark, args.data, args.out, source).collect():
             print(f"{row.stage}: {row.status}, {row.rows} rows")
-        if any(row.status == "failed" for row in stages):
+        failed = [row for row in refresh.stage_report(spark, args.out).collect() if row.status == "failed"]
+        if failed:
             spark.stop()
-            sys.exit(f"the refresh failed; {args.out}/state says why")
+            sys.exit("\n".join(f"{row.stage} failed after {row.tries} tries: {row.error}" for row in failed))
     elif args.job == "publish":
         rows = publish.curate_and_publish(spark, args.data, args.out).count()
         print(f"published {rows} curated rows")

@@ -12,14 +12,14 @@ SPLIT_SEED = 42
 TEST_PERCENT = 20
 
 
-def training_rows(fact: DataFrame, keep_keys: bool = False) -> DataFrame:
-    """Fact rows with a positive payment: three features and the label.
+def training_rows(fact: DataFrame, keep_keys: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows with a positive payment: three features and the label, led by the columns to ``keep``.
 
     Spark ranks NaN above every number, so NaN is excluded explicitly, as
     a warehouse comparison would drop it.
     """
     label = F.col(schemas.LABEL)
-    cols = (["provider_id", "hcpcs_code"] if keep_keys else []) + schemas.FEATURES + [schemas.LABEL]
+    cols = [*keep, *(["provider_id", "hcpcs_code"] if keep_keys else [])] + schemas.FEATURES + [schemas.LABEL]
     return fact.where((label > 0) & ~F.isnan(label)).select(*cols)
 
 

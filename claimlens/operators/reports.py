@@ -301,3 +301,49 @@ def standardized_payment_gap_by_state(curated: DataFrame) -> DataFrame:
         money_round("_standard", 2).alias("standardized"),
         F.round(F.try_divide(F.col("_paid"), F.col("_standard")), 4).alias("paid_to_standard"),
     )
+
+
+def leading_procedures(fact: DataFrame, providers: DataFrame, procedures: DataFrame, k: int = 10) -> DataFrame:
+    """Per provider type, the ``k`` procedure codes with the highest total payment, with their descriptions.
+
+    The fact is summed per provider and code first, so that a provider or code
+    with very many rows goes into the join as one row.
+    """
+    payment = F.sum("total_medicare_payment")
+    billed = fact.groupBy("provider_id", "hcpcs_code").agg(F.count("*").alias("rows"), payment.alias("paid"))
+    typed = billed.join(providers.select("provider_id", "provider_type"), "provider_id")
+    totals = typed.groupBy("provider_type", "hcpcs_code").agg(
+        F.sum("rows").alias("rows"), sum_rounded("paid").alias("total_payment")
+    )
+    best = Window.partitionBy("provider_type").orderBy(F.desc_nulls_last("total_payment"), "hcpcs_code")
+    leading = totals.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    described = leading.join(procedures.select("hcpcs_code", "hcpcs_desc"), "hcpcs_code", "left")
+    return described.select("provider_type", "position", "hcpcs_code", "hcpcs_desc", "rows", "total_payment")
+
+
+def provider_price_index(curated: DataFrame) -> DataFrame:
+    """Each provider's submitted charges against what all providers charge for the same procedures and places.
+
+    Rows are summed per provider, code and place first. The typical charges
+    are joined to these sums, so a code that everyone bills is no hot key.
+    """
+    endless = [float("inf"), float("-inf"), float("nan")]
+    usable = curated.where(~F.col("total_services").isin(endless) & ~F.col("avg_submitted_charge").isin(endless))
+    billed = usable.groupBy("provider_id", "hcpcs_code", "place_of_service").agg(
+        F.count("*").alias("rows"),
+        F.sum("total_services").alias("services"),
+        F.sum(F.col("total_services") * F.col("avg_submitted_charge")).alias("submitted"),
+    )
+    typical = billed.groupBy("hcpcs_code", "place_of_service").agg(
+        (F.sum("submitted") / F.sum("services")).alias("typical_charge")
+    )
+    priced = billed.join(typical, ["hcpcs_code", "place_of_service"])
+    return (
+        priced.groupBy("provider_id")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("submitted").alias("submitted"),
+            F.sum(F.col("services") * F.col("typical_charge")).alias("expected"),
+        )
+        .withColumn("charge_index", F.col("submitted") / F.col("expected"))
+    )

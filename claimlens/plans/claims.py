@@ -229,3 +229,7 @@ def charge_to_allowed_by_procedure(spark: SparkSession, data_dir: str) -> DataFr
 
 def standardized_payment_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.standardized_payment_gap_by_state(curated_claims(spark, data_dir))
+
+
+def provider_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.provider_price_index(curated_claims(spark, data_dir))

@@ -334,3 +334,27 @@ GROUP BY d.drug_indicator, d.place_of_service
 
 # The raw claims as landed: a lossless CSV round trip returns exactly these rows.
 RAW_CSV_ROUNDTRIP_SQL = "SELECT * FROM raw_claims"
+
+PROVIDER_PRICE_INDEX_SQL = f"""
+WITH usable AS (
+  SELECT * FROM ({CURATED_CLAIMS_SQL}) c WHERE isfinite(total_services) AND isfinite(avg_submitted_charge)
+), typical AS (
+  SELECT hcpcs_code, place_of_service, sum(total_services * avg_submitted_charge) / sum(total_services) AS typical_charge
+  FROM usable GROUP BY hcpcs_code, place_of_service
+)
+SELECT provider_id, CAST(count(*) AS BIGINT) AS rows, sum(total_services * avg_submitted_charge) AS submitted,
+  sum(total_services * typical_charge) AS expected,
+  sum(total_services * avg_submitted_charge) / sum(total_services * typical_charge) AS charge_index
+FROM usable JOIN typical USING (hcpcs_code, place_of_service) GROUP BY provider_id
+"""
+
+LEADING_PROCEDURES_BY_TYPE_SQL = f"""
+WITH totals AS (
+  SELECT p.provider_type, f.hcpcs_code, CAST(count(*) AS BIGINT) AS rows, {sql_round("sum(f.total_medicare_payment)", 2)} AS total_payment
+  FROM ({CURATED_CLAIMS_SQL}) f JOIN ({DIM_PROVIDER_SQL}) p USING (provider_id) GROUP BY p.provider_type, f.hcpcs_code
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY provider_type ORDER BY total_payment DESC NULLS LAST, hcpcs_code) AS position FROM totals
+)
+SELECT provider_type, CAST(position AS INTEGER) AS position, hcpcs_code, d.hcpcs_desc, rows, total_payment
+FROM ranked JOIN ({DIM_PROCEDURE_SQL}) d USING (hcpcs_code) WHERE position <= 10
+"""

@@ -54,3 +54,33 @@ UNION ALL SELECT 'train', 4, 'succeeded', CAST(3 AS BIGINT)
 
 # A refresh stopped after curation and started again runs the last two stages.
 REFRESH_RESTART_AFTER_FAILURE_SQL = f"SELECT * FROM ({FULL_REFRESH_SQL}) r WHERE position >= 3"
+
+# The source answers with an offset's responses one after the other, so the earliest usable one is landed.
+FETCH_CLAIMS_FROM_SOURCE_SQL = INGEST_CLAIM_PAGES_SQL.replace("arg_max(body", "arg_min(body")
+
+_NUMBERS = ", ".join(f"('{n}', '{_DUCK_TYPES[repr(t)]}')" for n, t in schemas.RAW_COLUMNS if repr(t) in _DUCK_TYPES)
+_DECLARED = ", ".join(f"('{n}')" for n in schemas.RAW_NAMES)
+
+SOURCE_FIELD_REPORT_SQL = f"""
+WITH latest AS (
+  SELECT request_offset, arg_max(body, fetched_at) AS body FROM claim_pages WHERE {_USABLE} GROUP BY request_offset
+), records AS (
+  SELECT row_number() OVER () AS id, r FROM (SELECT unnest(CAST(body AS JSON[])) AS r FROM latest) x
+), keys AS (
+  SELECT id, r, unnest(json_keys(r)) AS field FROM records WHERE json_type(r) = 'OBJECT'
+), held AS (
+  SELECT field, json_extract_string(r, '$."' || field || '"') AS value FROM keys
+), judged AS (
+  SELECT field, coalesce(value, '') = '' AS empty, coalesce(value, '') <> '' AND CASE kind
+    WHEN 'BIGINT' THEN TRY_CAST(value AS BIGINT) IS NULL WHEN 'DOUBLE' THEN TRY_CAST(value AS DOUBLE) IS NULL ELSE false
+  END AS unparsable
+  FROM held LEFT JOIN (VALUES {_NUMBERS}) k(field, kind) USING (field)
+), counts AS (
+  SELECT field, count(*) AS held, count(*) FILTER (WHERE empty) AS empty, count(*) FILTER (WHERE unparsable) AS unparsable
+  FROM judged GROUP BY field
+)
+SELECT field, d.name IS NOT NULL AS declared, CAST((SELECT count(*) FROM records) - coalesce(held, 0) AS BIGINT) AS missing,
+  CAST(coalesce(empty, 0) AS BIGINT) AS empty, CAST(coalesce(unparsable, 0) AS BIGINT) AS unparsable,
+  CAST(coalesce(held - empty - unparsable, 0) AS BIGINT) AS filled
+FROM counts FULL JOIN (SELECT name, name AS field FROM (VALUES {_DECLARED}) n(name)) d USING (field)
+"""

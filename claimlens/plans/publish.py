@@ -11,6 +11,7 @@ Layout under a publish folder (each dataset is a root of versions, see
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens import schemas
-from claimlens.operators import curate, star
-from claimlens.session import new_work_dir
+from claimlens.operators import curate, reports, star
+from claimlens.session import checkpoint_root, new_work_dir
+from claimlens.sources.files import stamp
 from claimlens.sources.rawcsv import read_csv_inferred, read_csv_typed, write_csv
 from claimlens.sources.sinks import read_dataset, read_partitioned, write_dataset, write_partitioned
-from claimlens.sources.tables import read_raw_claims
-from claimlens.sources.versions import current_version, new_version
+from claimlens.sources.tables import read_raw_claims, table_path
+from claimlens.sources.versions import complete_children, current_version, new_version
 
 WAREHOUSE_DATABASE = "claims_warehouse"
 
@@ -124,27 +126,34 @@ def check_star_file(spark: SparkSession, root: str, schema: T.StructType) -> Dat
 def load_warehouse(
     spark: SparkSession, star_dir: str, table_dir: str, database: str = WAREHOUSE_DATABASE
 ) -> DataFrame:
-    """Validate all three star files, then drop, recreate and load each table.
+    """Validate all three star files, load their rows, then replace the tables.
 
-    No table is touched until every file has passed its check. Each load
-    creates the table empty, with its declared schema, at a new location
-    under ``table_dir`` and inserts all rows of its file, so the new table
-    replaces the old one without any files being deleted.
+    No table is touched until every file has passed its check and all rows are
+    written at a new location under ``table_dir``. A load that stops before
+    leaves the old tables as they were; no files are deleted.
     """
     checked = {name: check_star_file(spark, os.path.join(star_dir, name), s) for name, s in schemas.STAR_SCHEMAS.items()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    counts = []
-    for name, rows in checked.items():
-        table = f"{database}.{name}"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.STAR_SCHEMAS[name].fields)
-        location = new_version(os.path.join(table_dir, name))
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{location}'")
-        rows.write.insertInto(table)
-        counts.append((name, spark.table(table).count()))
+    loaded = {name: write_dataset(rows, os.path.join(table_dir, name)) for name, rows in checked.items()}
+    for name, location in loaded.items():
+        _point_table(spark, database, name, location)
+    counts = [(name, spark.table(f"{database}.{name}").count()) for name in loaded]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def _point_table(spark: SparkSession, database: str, name: str, location: str) -> None:
+    """Recreate a table with its declared schema over the rows at ``location``."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.STAR_SCHEMAS[name].fields)
+    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    spark.sql(f"CREATE TABLE {database}.{name} ({cols}) USING parquet LOCATION '{location}'")
+
+
+def _table_location(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type
+
+
 def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_work_dir(spark, "warehouse")
     publish_curated(spark, read_raw_claims(spark, data_dir), out_dir)
@@ -152,12 +161,13 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def attach_warehouse(spark: SparkSession, table_dir: str, database: str = WAREHOUSE_DATABASE) -> None:
-    """Make tables loaded under ``table_dir`` known to a session whose catalog lacks them; nothing is rewritten."""
+    """Point the session's tables to those loaded last under ``table_dir``; nothing is rewritten."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in schemas.STAR_SCHEMAS:
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            location = current_version(spark, os.path.join(table_dir, name))
-            spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{location}'")
+        location = current_version(spark, os.path.join(table_dir, name))
+        # A version's folder name is its own, whatever form the catalog gives the path.
+        if os.path.basename(location) != os.path.basename(_table_location(spark, f"{database}.{name}") or ""):
+            _point_table(spark, database, name, location)
 
 
 # Which drug and non-drug procedures are billed in facilities and offices, and what a service earns there.
@@ -176,6 +186,25 @@ def query_warehouse(spark: SparkSession, table_dir: str, statement: str = PAYMEN
     return spark.sql(statement)
 
 
+def loaded_tables(spark: SparkSession, data_dir: str) -> str:
+    """The folder with the tables that were loaded from these raw claims; loads them if no session has done so yet."""
+    source = "-".join(map(str, stamp(spark, table_path(data_dir, "raw_claims"))))
+    out_dir = os.path.join(checkpoint_root(spark), "claimlens", "loaded", hashlib.sha256(source.encode()).hexdigest())
+    table_dir = os.path.join(out_dir, "tables")
+    if any(not complete_children(spark, os.path.join(table_dir, name), "v=") for name in schemas.STAR_SCHEMAS):
+        warehouse_load(spark, data_dir, out_dir)
+    return table_dir
+
+
+def leading_procedures_by_type(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The ten procedures that earn each provider type most, from the tables as they are loaded."""
+    attach_warehouse(spark, table_dir or loaded_tables(spark, data_dir))
+    fact, provider, procedure = (
+        spark.table(f"{WAREHOUSE_DATABASE}.{name}") for name in ("fact_claims", "dim_provider", "dim_procedure")
+    )
+    return reports.leading_procedures(fact, provider, procedure)
+
+
 def warehouse_sql(
     spark: SparkSession, data_dir: str, statement: str = PAYMENT_PER_SERVICE_STATEMENT, out_dir: str | None = None
 ) -> DataFrame:

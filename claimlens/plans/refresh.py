@@ -5,7 +5,8 @@ folder. A stage starts only after the previous one succeeded; a failed
 stage is retried once after a delay, and a second failure stops the
 refresh. Starting it again on the same folder goes on with an unfinished
 refresh: stages that succeeded are skipped and the rest run from their start,
-in the same process or another one. After a finished refresh, the next start is
+in the same process or another one. ``stage_report`` says for each stage of the
+latest refresh how it ended, after how many tries and with which error. After a finished refresh, the next start is
 a new one that runs all stages; the landing stage then takes only responses it
 has not landed, and the run log gains three more runs.
 
@@ -31,12 +32,15 @@ from claimlens.modeling import training
 from claimlens.plans import ingest, publish
 from claimlens.plans.modeling import compare_models
 from claimlens.session import new_work_dir
+from claimlens.sources.fetching import PageSource
 from claimlens.sources.tables import read_claim_pages, read_model_runs
 from claimlens.sources.files import exists
 
 STAGES = ["ingest", "curate", "load", "train"]
 RESULT_SCHEMA = "stage string, position int, status string, rows bigint"
-STATE_SCHEMA = f"{RESULT_SCHEMA}, finished_at timestamp, refresh string, error string"
+STATE_SCHEMA = f"{RESULT_SCHEMA}, finished_at timestamp, refresh string, error string, tries int"
+# Requests for a page that keeps failing, before the refresh goes on without it.
+MOST_TRIES = 5
 
 log = logging.getLogger(__name__)
 
@@ -59,20 +63,45 @@ def open_refresh(spark: SparkSession, refresh_dir: str) -> tuple[str, set[str]]:
 
 
 def _record(
-    spark: SparkSession, refresh_dir: str, refresh: str, stage: str, status: str, rows: int | None, error: str | None = None
+    spark: SparkSession,
+    refresh_dir: str,
+    refresh: str,
+    stage: str,
+    status: str,
+    tries: int,
+    rows: int | None = None,
+    error: str | None = None,
 ) -> tuple:
-    row = (stage, STAGES.index(stage) + 1, status, rows, dt.datetime.now(dt.timezone.utc), refresh, error)
+    row = (stage, STAGES.index(stage) + 1, status, rows, dt.datetime.now(dt.timezone.utc), refresh, error, tries)
     spark.createDataFrame([row], STATE_SCHEMA).write.mode("append").parquet(_state_path(refresh_dir))
     return row[:4]
 
 
+def stage_report(spark: SparkSession, refresh_dir: str) -> DataFrame:
+    """One row for each stage of the latest refresh: status (``not_run`` if it never started), tries and error."""
+    state = spark.read.schema(STATE_SCHEMA).parquet(_state_path(refresh_dir))
+    latest = state.agg(F.max_by("refresh", "finished_at").alias("refresh"))
+    last = F.max_by(F.struct("status", "tries", "error"), "finished_at").alias("last")
+    ended = state.join(F.broadcast(latest), "refresh").groupBy("stage").agg(last).select("stage", "last.*")
+    stages = spark.createDataFrame([(stage, i) for i, stage in enumerate(STAGES, 1)], "stage string, position int")
+    found = stages.join(ended, "stage", "left").fillna({"status": "not_run", "tries": 0})
+    return found.select("stage", "position", "status", "tries", "error")
+
+
 def _stage_actions(
-    spark: SparkSession, data_dir: str, refresh_dir: str, experiment: str, refresh: str
+    spark: SparkSession,
+    data_dir: str,
+    refresh_dir: str,
+    experiment: str,
+    refresh: str,
+    source: PageSource | None,
 ) -> dict[str, Callable[[], int]]:
     raw_dir = os.path.join(refresh_dir, "raw")
     out_dir = os.path.join(refresh_dir, "published")
 
     def run_ingest() -> int:
+        if source is not None:
+            return ingest.ingest_from_source(spark, source, raw_dir, MOST_TRIES).count()
         return ingest.ingest_pages(spark, read_claim_pages(spark, data_dir), raw_dir).count()
 
     def run_curate() -> int:
@@ -101,14 +130,17 @@ def run_refresh(
     experiment: str = "payment-model-quarterly",
     retry_delay_s: float = 300.0,
     stop_after: str | None = None,
+    source: PageSource | None = None,
 ) -> DataFrame:
     """Run (or resume) a refresh in ``refresh_dir``; one row per stage run in this call.
 
+    Pages come from ``source``, or from the captured responses in ``data_dir``.
+
     ``stop_after`` ends the call right after the named stage succeeds, as
     an interruption would; the next call continues with the next stage.
     """
     refresh, done = open_refresh(spark, refresh_dir)
-    actions = _stage_actions(spark, data_dir, refresh_dir, experiment, refresh)
+    actions = _stage_actions(spark, data_dir, refresh_dir, experiment, refresh, source)
     if "load" in done:
         publish.attach_warehouse(spark, os.path.join(refresh_dir, "tables"))
     ran = []
@@ -123,17 +155,19 @@ def run_refresh(
                 if attempt == 1:
                     time.sleep(retry_delay_s)
                     continue
-                ran.append(_record(spark, refresh_dir, refresh, stage, "failed", None, str(error)))
+                ran.append(_record(spark, refresh_dir, refresh, stage, "failed", attempt, error=str(error)))
                 return spark.createDataFrame(ran, RESULT_SCHEMA)
-            ran.append(_record(spark, refresh_dir, refresh, stage, "succeeded", rows))
+            ran.append(_record(spark, refresh_dir, refresh, stage, "succeeded", attempt, rows))
             break
         if stage == stop_after:
             break
     return spark.createDataFrame(ran, RESULT_SCHEMA)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, refresh_dir: str | None = None) -> DataFrame:
-    return run_refresh(spark, data_dir, refresh_dir or new_work_dir(spark, "refresh"))
+def full_refresh(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None, source: PageSource | None = None
+) -> DataFrame:
+    return run_refresh(spark, data_dir, refresh_dir or new_work_dir(spark, "refresh"), source=source)
 
 
 def refresh_restart_after_failure(

@@ -48,13 +48,16 @@ class OffsetRange(InputPartition):
     stop: int
 
 
-def _fetch(base: str, size: int, offset: int, timeout_s: float) -> tuple[int, str]:
+def fetch(base: str, size: int, offset: int, timeout_s: float) -> tuple[int, str]:
+    """Status and body of one request. A source that cannot be reached has status 0 and the reason as body."""
     url = f"{base}{'&' if '?' in base else '?'}size={size}&offset={offset}"
     try:
         with urllib.request.urlopen(url, timeout=timeout_s) as resp:
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
+    except OSError as err:
+        return 0, str(err)
 
 
 def end_of_pages(is_empty: Callable[[int], bool]) -> int:
@@ -65,7 +68,7 @@ def end_of_pages(is_empty: Callable[[int], bool]) -> int:
     return pages
 
 
-def _is_empty_array(body: str) -> bool:
+def is_empty_array(body: str) -> bool:
     try:
         return json.loads(body) == []
     except ValueError:
@@ -83,14 +86,14 @@ class PagedJsonReader(DataSourceReader):
     def partitions(self):
         cap = self.cap
         if cap is None:
-            cap = self.size * end_of_pages(lambda page: _is_empty_array(self._get(page * self.size)[1]))
+            cap = self.size * end_of_pages(lambda page: is_empty_array(self._get(page * self.size)[1]))
             log.warning("No records at offsets %d to %d; the fetch stops there", cap, 2 * cap)
         offsets = list(range(0, cap, self.size))
         step = self.pages_per_partition
         return [OffsetRange(offsets[i], offsets[min(i + step, len(offsets)) - 1] + 1) for i in range(0, len(offsets), step)]
 
     def _get(self, offset: int) -> tuple[int, str]:
-        return _fetch(self.base, self.size, offset, self.timeout_s)
+        return fetch(self.base, self.size, offset, self.timeout_s)
 
     def read(self, partition: OffsetRange):
         for offset in range(partition.first, partition.stop, self.size):
