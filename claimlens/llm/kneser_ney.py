@@ -116,7 +116,7 @@ def _blocks(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pd.Data
         {
             "shard": names.astype(np.int64),
             "keys": [packed(keys[a:b]) for a, b in spans],
-            "counts": [counts[a:b].astype("<u4").tobytes() for a, b in spans],
+            "counts": [counts[a:b].astype("<u8").tobytes() for a, b in spans],
         }
     )
 
@@ -126,7 +126,7 @@ def _merged(rows: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = [], []
     for part in rows:
         keys += map(unpacked, part["keys"])
-        counts += [np.frombuffer(x, dtype="<u4") for x in part["counts"]]
+        counts += [np.frombuffer(x, dtype="<u8") for x in part["counts"]]
         if len(keys) > 64:
             keys, counts = ([x] for x in summed(keys, counts))
     return summed(keys, counts)
@@ -199,18 +199,18 @@ class Model(NamedTuple):
         cuts = np.searchsorted(first // self.width, np.arange(size // self.width + 3))
         for shard in np.flatnonzero(np.diff(cuts)):
             own = slice(cuts[shard], cuts[shard + 1])
-            keys, values = mapped(maps, f"{folder}/pairs-{shard}", "<u8"), mapped(maps, f"{folder}/pair-counts-{shard}", "<u4")
+            keys, values = mapped(maps, f"{folder}/pairs-{shard}", "<u8"), mapped(maps, f"{folder}/pair-counts-{shard}", "<u8")
             if len(keys):
                 at = np.searchsorted(keys, wanted[own]).clip(0, len(keys) - 1)
                 seen[own] = np.where(keys[at] == wanted[own], values[at], 0)
-                kinds = mapped(maps, f"{folder}/contexts-{shard}", "<u4").reshape(-1, 4)[first[own] % self.width]
+                kinds = mapped(maps, f"{folder}/contexts-{shard}", "<u8").reshape(-1, 4)[first[own] % self.width]
                 context[own], left[own] = kinds[:, 0], kinds[:, 1:] @ np.array(self.pair_discounts)
         follows = np.zeros(len(wanted), dtype=np.int64)
         order = np.argsort(second, kind="stable")
         cuts = np.searchsorted(second[order] // self.width, np.arange(size // self.width + 3))
         for shard in np.flatnonzero(np.diff(cuts)):
             own = order[cuts[shard] : cuts[shard + 1]]
-            known = mapped(maps, f"{folder}/follows-{shard}", "<u4")
+            known = mapped(maps, f"{folder}/follows-{shard}", "<u8")
             follows[own] = known[second[own] % self.width] if len(known) else 0
         lower = (follows - self.word_discounts.off(follows)) / self.followed + self.spare / (size + 1)
         known = np.maximum(context, 1)
@@ -237,12 +237,12 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         """Write a shard of pairs; send on how many of its contexts each word follows."""
         keys, counts = _merged(rows)
         context, word = np.divmod(keys, np.uint64(size + 2))
-        kinds = np.zeros((width, 4), dtype="<u4")
+        kinds = np.zeros((width, 4), dtype="<u8")
         at = (context % np.uint64(width)).astype(np.int64)
         kinds[:, 0] = np.bincount(at, weights=counts, minlength=width)
         for kind in (1, 2, 3):
             kinds[:, kind] = np.bincount(at[np.minimum(counts, 3) == kind], minlength=width)
-        for name, array in (("pairs", keys.astype("<u8")), ("pair-counts", counts.astype("<u4")), ("contexts", kinds)):
+        for name, array in (("pairs", keys.astype("<u8")), ("pair-counts", counts.astype("<u8")), ("contexts", kinds)):
             write_array(f"{folder}/{name}-{key[0]}", array)
         words, n = np.unique(word, return_counts=True)
         yield _blocks(words, n, words // np.uint64(width)).assign(seen=None)
@@ -250,7 +250,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
 
     def merge_words(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, counts = _merged(rows)
-        follows = np.zeros(width, dtype="<u4")
+        follows = np.zeros(width, dtype="<u8")
         follows[(words % np.uint64(width)).astype(np.int64)] = counts
         write_array(f"{folder}/follows-{key[0]}", follows)
         more = int((counts > 2).sum())

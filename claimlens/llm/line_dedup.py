@@ -6,6 +6,12 @@ site. Links, advertisements and footers that take turns are each on a small
 share of the pages, but on many more than a line of an article: lines above a
 low ratio go too if they are on enough pages. Everything is DataFrame expressions.
 
+Copies of an article carry its lines to several pages too. So the lines that
+repeat are judged by how many different contents they stand beside, out of all
+contents of the host: a page's content is known by a line that it shares with
+its copies alone, one of the rarer quarter of its lines. An article on half of a
+site's pages is one content and stays.
+
 A page sends only the hashes of its distinct lines to be counted, and counts
 are summed before they are shuffled, so a host with a third of all pages is no
 burden to one task. A host's boilerplate is short by construction: its lines'
@@ -15,7 +21,7 @@ divided by ``turn_ratio`` can exceed it.
 Defined cases: null text or markup gives no lines and an empty text; a line
 that occurs twice in a page counts once; blank lines are no lines; pages whose
 url names no host are returned whole, for there is no site to compare with; a
-line must occur on ``min_pages`` pages, or on ``turn_pages`` below the high
+line must stand beside ``min_pages`` contents, or ``turn_pages`` below the high
 ratio, so small sites keep their content.
 """
 
@@ -61,6 +67,20 @@ def lines_of(text: Column) -> Column:
     return F.filter(lines, lambda x: x != "")
 
 
+def content() -> Column:
+    """A line's hash that stands for the content of a page with the ``hashes`` of its lines.
+
+    ``found`` has those that repeat on the site, with their numbers of pages; the
+    others count as rare. Of the lines as frequent as the one at the end of the
+    rarer quarter, the one with the smallest hash is taken.
+    """
+    rare = F.array_except("hashes", F.col("found.line"))
+    place = F.floor((F.size("hashes") - 1) / 4).cast("int") - F.size(rare)
+    number = F.get(F.array_sort("found.n"), place)
+    alike = F.filter("found", lambda x: x["n"] == number)
+    return F.when(place < 0, F.array_min(rare)).otherwise(F.array_min(F.transform(alike, lambda x: x["line"])))
+
+
 def drop_site_boilerplate(
     pages: DataFrame,
     id_col: str = "page_id",
@@ -76,23 +96,28 @@ def drop_site_boilerplate(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"), lines_of(F.col(text_col)).alias("lines")
     )
     lined = saved(lined, "page-lines")
-    hashes = F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))
-    totals = lined.where("site is not null").groupBy("site").agg(F.count("*").alias("pages"))
-    counts = (
-        lined.where("site is not null")
-        .select("site", F.explode(hashes).alias("line"))
-        .groupBy("site", "line")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min(min_pages, turn_pages))
-    )
-    whole_site = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages"))
-    in_turn = (F.col("n") >= turn_pages) & (F.col("n") > turn_ratio * F.col("pages"))
-    common = saved(
-        counts.join(totals, "site").where(whole_site | in_turn).groupBy("site").agg(
-            F.collect_list("line").alias("common")
-        ),
-        "site-boilerplate",
+    hashed = lined.where("site is not null").select(
+        "site", F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x))).alias("hashes")
     )
+
+    def frequent(counts: DataFrame, totals: DataFrame) -> DataFrame:
+        whole_site = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("total"))
+        in_turn = (F.col("n") >= turn_pages) & (F.col("n") > turn_ratio * F.col("total"))
+        return counts.where(F.col("n") >= min(min_pages, turn_pages)).join(totals, "site").where(whole_site | in_turn)
+
+    counts = hashed.select("site", F.explode("hashes").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
+    repeated = frequent(counts, hashed.groupBy("site").agg(F.count("*").alias("total")))
+    repeated = repeated.groupBy("site").agg(F.collect_list(F.struct("line", "n")).alias("repeated"))
+    found = hashed.join(saved(repeated, "repeated-lines"), "site")
+    found = found.withColumn("found", F.filter("repeated", lambda x: F.array_contains("hashes", x["line"])))
+    contents = found.select("site", content().alias("content"), F.col("found.line").alias("lines"))
+    contents = saved(contents, "page-contents")
+
+    beside = contents.select("site", "content", F.explode("lines").alias("line")).distinct()
+    counts = beside.groupBy("site", "line").agg(F.count("*").alias("n"))
+    totals = contents.select("site", "content").distinct().groupBy("site").agg(F.count("*").alias("total"))
+    common = frequent(counts, totals).groupBy("site").agg(F.collect_list("line").alias("common"))
+    common = saved(common, "site-boilerplate")
     none = F.array().cast("array<bigint>")
     judged = lined.join(common, "site", "left").withColumn("common", F.coalesce("common", none))
     left = F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x)))

@@ -254,6 +254,19 @@ def test_lines_that_take_turns_on_a_site_go(spark):
     assert got == {i: (f"story {i}\ntale {i // 4}", 1) for i in range(300)}
 
 
+@pytest.mark.parametrize("copies", [5, 20, 50])
+def test_an_article_on_many_pages_of_a_site_stays(spark, copies):
+    # A made-up article of eight lines on some of 100 pages, each with a menu, one of ten advertisements and a date.
+    article = [f"line {k}" for k in range(8)]
+    own = lambda i: article if i < copies else [f"story {i} {k}" for k in range(8)]
+    text = lambda i: "\n".join(["menu", f"ad {i % 10}", f"date {i}", *own(i)])
+    rows = spark.createDataFrame([(i, "big", text(i)) for i in range(100)], "page_id bigint, host string, text string")
+    got = {r.page_id: r.text.split("\n") for r in line_dedup.drop_site_boilerplate(rows).collect()}
+    assert all(got[i][-9:] == [f"date {i}", *own(i)] and "menu" not in got[i] for i in range(100))
+    if copies < 50:
+        assert not any(line.startswith("ad ") for lines in got.values() for line in lines)
+
+
 def test_a_random_key_is_found_without_others_beside_it(spark):
     # Keys made up for the test.
     keys = ["q7Zt/Kx2+Lw9VbR4mYc8NdE1sHgU", "Xk3vQ9pLz7RtB2nWm5JyC8dF", "hq3x9zk2vw7jt5rb8mnc4pyd"]
