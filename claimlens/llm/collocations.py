@@ -56,19 +56,19 @@ def phrase_counts(docs: DataFrame, n: int, least: int, text_col: str = "text", l
 
     The empty phrase has the number of all words.
     """
-    names = _words(n)
+    names = _words(n - 1)
     every = windows(docs, n, text_col, lang_col).groupBy("lang", "window").agg(F.count("*").alias("f"))
-    # The last word of a rare window is of no further use; without it far fewer windows are left to roll up.
-    useful = F.when(F.col("f") >= least, F.col("window")).otherwise(F.substring_index("window", " ", n - 1))
-    longest = every.groupBy("lang", useful.alias("window")).agg(F.sum("f").alias("f"))
-    longest = longest.withColumn("words", F.split("window", " "))
-    longest = longest.select("lang", "f", *(F.get("words", F.lit(k)).alias(name) for k, name in enumerate(names)))
-    sums = longest.rollup("lang", *names).agg(F.sum("f").alias("f"), F.grouping_id().alias("rolled"))
+    words = F.split("window", " ")
+    longest = every.where(F.col("f") >= least).select("lang", words.alias("phrase"), "f").where(F.size("phrase") == n)
+
+    # All other phrases are shorter, so the last word of a full window is left out.
+    first = every.select("lang", "f", *(F.get(words, F.lit(k)).alias(name) for k, name in enumerate(names)))
+    sums = first.rollup("lang", *names).agg(F.sum("f").alias("f"), F.grouping_id().alias("rolled"))
     # One bit for each column that is rolled up, the last word's first.
-    size = F.lit(n) - F.length(F.regexp_replace(F.bin("rolled"), "0", ""))
-    phrase = F.slice(F.array(*names), F.lit(1), size)
-    whole = sums.where("lang is not null").select("lang", phrase.alias("phrase"), "f")
-    return whole.where(~F.exists("phrase", F.isnull) & ((F.size("phrase") == 0) | (F.col("f") >= least)))
+    size = F.lit(n - 1) - F.length(F.regexp_replace(F.bin("rolled"), "0", ""))
+    shorter = sums.where("lang is not null").select("lang", F.slice(F.array(*names), F.lit(1), size).alias("phrase"), "f")
+    whole = shorter.where(~F.exists("phrase", F.isnull) & ((F.size("phrase") == 0) | (F.col("f") >= least)))
+    return longest.unionByName(whole)
 
 
 def score(a: str, left: str, right: str) -> Column:
