@@ -59,10 +59,15 @@ def phrase_counts(docs: DataFrame, n: int, least: int, text_col: str = "text", l
     names = _words(n - 1)
     every = windows(docs, n, text_col, lang_col).groupBy("lang", "window").agg(F.count("*").alias("f"))
     words = F.split("window", " ")
-    longest = every.where(F.col("f") >= least).select("lang", words.alias("phrase"), "f").where(F.size("phrase") == n)
-
-    # All other phrases are shorter, so the last word of a full window is left out.
-    first = every.select("lang", "f", *(F.get(words, F.lit(k)).alias(name) for k, name in enumerate(names)))
+    # As one condition, it stays behind the count, whose shuffle then serves both uses.
+    full = F.when(F.col("f") >= least, F.size(words)) == n
+    longest = every.where(full).select("lang", words.alias("phrase"), "f")
+
+    # All other phrases are shorter, so the last word of a full window is left out. That of a rare beginning is of
+    # no further use either, and without it few rows are left to roll up.
+    first = every.groupBy("lang", F.substring_index("window", " ", n - 1).alias("window")).agg(F.sum("f").alias("f"))
+    first = first.select("lang", "f", *(F.get(words, F.lit(k)).alias(name) for k, name in enumerate(names)))
+    first = first.withColumn(names[-1], F.when(F.col("f") >= least, F.col(names[-1])))
     sums = first.rollup("lang", *names).agg(F.sum("f").alias("f"), F.grouping_id().alias("rolled"))
     # One bit for each column that is rolled up, the last word's first.
     size = F.lit(n - 1) - F.length(F.regexp_replace(F.bin("rolled"), "0", ""))
