@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -52,9 +53,13 @@ NEW_CHARACTERS = regex.compile(
     "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
 )
 UNASSIGNED = "\u0378"
+# Letters, numbers and blanks up to U+00FF.
+LATIN = {r"\p{L}": "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"\p{N}": "0-9\xb2\xb3\xb9\xbc-\xbe", r"\s": "\t-\r \x85\xa0"}
 # States of a worker's machine, about 1 kB each, and pieces whose ids it remembers.
 MOST_STATES = 250_000
 REMEMBERED = 250_000
+# Bytes of text encoded at a time.
+PART = 1 << 20
 # Tokens decoded at a time.
 STEP = 4096
 NEVER = 1 << 40
@@ -182,12 +187,22 @@ class Transducer:
         return ids[::-1]
 
 
+def latin_pattern(pattern: str) -> str:
+    """``pattern`` for texts up to U+00FF, its character classes spelled out: ``re`` splits by it several times as fast."""
+    for name, members in LATIN.items():
+        inside = re.compile(r"\[[^\]]*\]|" + re.escape(name))
+        pattern = inside.sub(lambda x: x[0].replace(name, members) if x[0][0] == "[" else f"[{members}]", pattern)
+    return pattern.replace(r"\S", "[^%s]" % LATIN[r"\s"])
+
+
 class Encoder:
     """Splits texts and runs the pieces through a transducer; frequent pieces are remembered."""
 
     def __init__(self, merges: Merges, pattern: str) -> None:
         self.machine = Transducer(merges)
         self.split = regex.compile(pattern)
+        simple = latin_pattern(pattern)
+        self.split_latin = self.split if r"\p" in simple else re.compile(simple)
         self.piece = lru_cache(maxsize=REMEMBERED)(self._piece)
 
     def _piece(self, piece: str) -> bytes:
@@ -196,8 +211,9 @@ class Encoder:
         return array("i", self.machine.encode(piece.encode("utf-8", "replace"))).tobytes()
 
     def pieces(self, text: str) -> list[str]:
-        beyond_latin = len(text.encode("latin-1", "ignore")) < len(text)
-        if not (beyond_latin and NEW_CHARACTERS.search(text)):
+        if len(text.encode("latin-1", "ignore")) == len(text):
+            return self.split_latin.findall(text)
+        if not NEW_CHARACTERS.search(text):
             return self.split.findall(text)
         return [text[slice(*found.span())] for found in self.split.finditer(NEW_CHARACTERS.sub(UNASSIGNED, text))]
 
@@ -206,6 +222,12 @@ class Encoder:
         return b"".join(map(self.piece, self.pieces(text or "")))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(merges: Merges, pattern: str) -> Encoder:
+    """A worker keeps its machine and the pieces it remembers from task to task."""
+    return Encoder(merges, pattern)
+
+
 def stream_text(blocks: Iterable[bytes]) -> Iterator[str]:
     """Text of successive blocks of bytes. A character that a block leaves incomplete comes with the next one."""
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -221,8 +243,8 @@ def encode(
     compiled = docs.sparkSession.sparkContext.broadcast(Merges(read_ranks(read_definition(ranks_file))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(compiled.value, pattern)
-        for batch in small_batches(batches):
+        encoder = worker_encoder(compiled.value, pattern)
+        for batch in small_batches(batches, size=PART):
             ids = [encoder(text) for text in batch.column("text").to_pylist()]
             bounds = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))

@@ -59,6 +59,14 @@ def test_a_full_machine_starts_afresh_and_keeps_its_results(library, monkeypatch
         assert np.frombuffer(encoder(text), dtype="<i4").tolist() == library.encode_ordinary(text)
 
 
+def test_every_latin_character_is_split_as_the_library_does(library):
+    ranks = transducer.read_ranks(read_definition("byte_bpe_50k.tiktoken"))
+    encoder = transducer.Encoder(transducer.Merges(ranks), transducer.PATTERN)
+    every, draw = [chr(k) for k in range(256)], random.Random(2)
+    for text in [*("".join(f"{a}{b}a{b} {a}" for b in every) for a in every), *("".join(draw.choices(every, k=300)) for _ in range(300))]:
+        assert np.frombuffer(encoder(text), dtype="<i4").tolist() == library.encode_ordinary(text)
+
+
 def test_stream_decoding_joins_characters_cut_between_blocks():
     data = "né 中文 👍".encode()
     blocks = [data[k : k + 1] for k in range(len(data))]
