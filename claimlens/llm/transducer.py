@@ -236,23 +236,51 @@ def stream_text(blocks: Iterable[bytes]) -> Iterator[str]:
     yield decoder.decode(b"", final=True)
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], merges: Merges, pattern: str) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``ids`` for batches of ``id`` and ``text``."""
+    encoder = worker_encoder(merges, pattern)
+    for batch in small_batches(batches, size=PART):
+        ids = [encoder(text) for text in batch.column("text").to_pylist()]
+        bounds = np.cumsum([0, *map(len, ids)]) // 4
+        values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
+        column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+        yield pa.record_batch({"id": batch.column("id").cast(pa.int64()), "ids": column})
+
+
+def with_text(batches: Iterable[pa.RecordBatch], tokens: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    """Add the ``text`` that ``ids`` stand for."""
+
+    def text(ids: np.ndarray) -> str:
+        steps = (ids[k : k + STEP].tolist() for k in range(0, len(ids), STEP))
+        return "".join(stream_text(b"".join(map(tokens.__getitem__, step)) for step in steps))
+
+    for batch in batches:
+        texts = [text(ids.values.to_numpy()) for ids in batch.column("ids")]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
+
+
 def encode(
-    docs: DataFrame, ranks_file: str, pattern: str = PATTERN, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    ranks_file: str,
+    pattern: str = PATTERN,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    decoded: bool = False,
 ) -> DataFrame:
-    """``id`` and the array ``ids`` of every whole text."""
+    """``id`` and the array ``ids`` of every whole text.
+
+    With ``decoded``, also the ``text`` that the ids stand for, made in the same
+    pass: a check of the round trip that moves no ids between processes.
+    """
     compiled = docs.sparkSession.sparkContext.broadcast(Merges(read_ranks(read_definition(ranks_file))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(compiled.value, pattern)
-        for batch in small_batches(batches, size=PART):
-            ids = [encoder(text) for text in batch.column("text").to_pylist()]
-            bounds = np.cumsum([0, *map(len, ids)]) // 4
-            values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
-            column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-            yield pa.record_batch({"id": batch.column("id").cast(pa.int64()), "ids": column})
+        merges = compiled.value
+        ids = encoded_batches(batches, merges, pattern)
+        yield from with_text(ids, {i: token for token, i in merges.ranks.items()}) if decoded else ids
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, "id long, ids array<int>")
+    return texts.mapInArrow(run, "id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -260,23 +288,14 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     definition = encoded.sparkSession.sparkContext.broadcast(read_definition(ranks_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {i: token for token, i in read_ranks(definition.value).items()}
-
-        def text(ids: np.ndarray) -> str:
-            steps = (ids[k : k + STEP].tolist() for k in range(0, len(ids), STEP))
-            return "".join(stream_text(b"".join(map(tokens.__getitem__, step)) for step in steps))
-
-        for batch in batches:
-            texts = [text(ids.values.to_numpy()) for ids in batch.column("ids")]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+        yield from with_text(batches, {i: token for token, i in read_ranks(definition.value).items()})
 
     return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, text string")
 
 
 def documents_transduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
-    ranks_file = "byte_bpe_50k.tiktoken"
-    back = decode(encode(read_table(spark, data_dir, "documents"), ranks_file), ranks_file)
+    back = encode(read_table(spark, data_dir, "documents"), "byte_bpe_50k.tiktoken", decoded=True)
     return back.select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("long").alias("n_tokens"),

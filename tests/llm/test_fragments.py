@@ -44,8 +44,10 @@ def library():
 
 
 def test_the_transducer_gives_the_ids_of_the_library(docs, library):
-    back = transducer.decode(transducer.encode(docs, "byte_bpe_50k.tiktoken"), "byte_bpe_50k.tiktoken").collect()
+    ids = transducer.encode(docs, "byte_bpe_50k.tiktoken")
+    back = transducer.decode(ids, "byte_bpe_50k.tiktoken").collect()
     assert len(back) == len(TEXTS)
+    assert sorted(back) == sorted(transducer.encode(docs, "byte_bpe_50k.tiktoken", decoded=True).collect())
     for row in back:
         assert row.ids == library.encode_ordinary(TEXTS[row.id] or "")
         assert row.text == (TEXTS[row.id] or "")
