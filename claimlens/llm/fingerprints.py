@@ -24,10 +24,15 @@ WIDTH = 5
 FRACTION = 1 / 8
 
 
+def _threshold(fraction: float) -> int:
+    """The largest hash that a sketch of this fraction always keeps."""
+    return -(1 << 63) + int(fraction * (1 << 64)) - 1
+
+
 def fingerprint(text: Column, width: int = WIDTH, fraction: float = FRACTION) -> Column:
     """Sorted distinct hashes of the text's shingles that fall below ``fraction`` of the range."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    below = -(1 << 63) + int(fraction * (1 << 64)) - 1
+    below = _threshold(fraction)
 
     def sketch(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
@@ -46,9 +51,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the shingles of ``part`` that occur in ``whole``."""
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
+def containment(part: Column, whole: Column, fraction: float = FRACTION) -> Column:
+    """Estimated share of the shingles of ``part`` that occur in ``whole``; both sketches were made with ``fraction``.
+
+    Only hashes below the threshold count, as ``whole`` keeps all of its own
+    there. A short text may have none, and the estimate is then null. A text
+    without words is contained in every other.
+    """
+    low = F.filter(part, lambda x: x <= _threshold(fraction))
+    share = F.when(F.size(low) > 0, F.size(F.array_intersect(low, whole)) / F.size(low))
+    return F.when(F.size(part) == 0, 1.0).otherwise(share)
 
 
 def as_text(sketch: Column) -> Column:

@@ -235,6 +235,16 @@ def test_fingerprints_compare_unequal_documents(docs):
     assert follows == {i: (i - 1) % len(TEXTS) for i in range(len(TEXTS))}
 
 
+def test_short_passages_are_contained_or_unknown(spark):
+    words = [f"w{k}" for k in range(2000)]
+    passages = [" ".join(words[k : k + 12]) for k in range(0, 1200, 12)]
+    rows = spark.createDataFrame([(p, " ".join(words)) for p in [*passages, "", "words from elsewhere " * 40]], "part string, whole string")
+    sketches = rows.select("part", *(fingerprints.fingerprint(F.col(c)).alias(c[0]) for c in ("part", "whole")))
+    found = {r.part: r.c for r in sketches.select("part", fingerprints.containment(F.col("p"), F.col("w")).alias("c")).collect()}
+    assert {found[p] for p in passages} == {1.0, None} and found[""] == 1
+    assert found["words from elsewhere " * 40] in (0.0, None)
+
+
 def test_lines_that_a_site_repeats_go(spark):
     pages = [(i, "big" if i < 20 else f"small{i}", f"Menu\nstory {i}\nMenu\nold tale" if i < 3 else f"Menu\nstory {i}") for i in range(24)]
     rows = spark.createDataFrame([*pages, (99, None, "Menu"), (98, "big", None)], "page_id bigint, host string, text string")
