@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,8 @@ from claimlens.sources.tables import read_table
 
 # Fragments in each half of a worker's memory, some 150 bytes each.
 REMEMBERED = 400_000
+# The same for words, and the longest one that is remembered.
+REMEMBERED_WORDS, LONGEST_WORD = 400_000, 64
 # Unknown fragments encoded as one text: enough to share its fixed cost, few enough to stay in the processor's cache.
 TOGETHER = 100
 # Bytes of text encoded at a time; the library needs some 100 times as much for it.
@@ -69,7 +72,7 @@ class FragmentEncoder:
     moves back, so frequent fragments stay and rare ones are forgotten.
     """
 
-    def __init__(self, definition: str, cut, loose: bytes = b"") -> None:
+    def __init__(self, definition: str, cut, loose: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -79,18 +82,18 @@ class FragmentEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _learn(self, fragments: list[bytes], joint: bytes) -> None:
+    def _learn(self, fragments: list[bytes]) -> None:
         """Encode fragments as one text and tell their ids apart by where each token starts."""
         texts = [fragment.decode() for fragment in fragments]
-        encoded = self.tokenizer.encode(joint.decode().join(texts), add_special_tokens=False)
+        encoded = self.tokenizer.encode("".join(texts), add_special_tokens=False)
         ids = np.array(encoded.ids, dtype="<u4")
         at = np.fromiter((start for start, _ in encoded.offsets), dtype=np.int64, count=len(ids))
-        ends = np.cumsum([len(text) + len(joint) for text in texts])
+        ends = np.cumsum([len(text) for text in texts])
         cuts = np.searchsorted(at, ends).tolist()
         for fragment, start, end in zip(fragments, [0, *cuts], cuts):
             self.known[fragment] = ids[start:end].tobytes()
 
-    def encode(self, texts: list[str | None], joint: bytes = b"") -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [self.cut((text or "").encode("utf-8", "replace")) for text in texts]
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
@@ -98,18 +101,74 @@ class FragmentEncoder:
         self.known |= {x: self.older[x] for x in missing.intersection(self.older)}
         new = sorted(missing.difference(self.older))
         # These have a certain cut on both sides in whatever order they are joined.
-        safe = [x for x in new if joint or (x[0] in BLANKS and x[-1] not in self.loose)]
+        safe = [x for x in new if x[0] in BLANKS and x[-1] not in self.loose]
         for at in range(0, len(safe), TOGETHER):
-            self._learn(safe[at : at + TOGETHER], joint)
+            self._learn(safe[at : at + TOGETHER])
         for fragment in set(new).difference(safe):
-            self._learn([fragment], joint)
+            self._learn([fragment])
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
+class WordEncoder(dict):
+    """Encodes texts for a tokenizer that ignores case and drops blanks, which thus mark certain cuts.
+
+    Punctuation after an ASCII letter is a certain cut too. Holds the ids of each
+    word met; one of Latin letters alone is a single piece for the merges, so it
+    goes straight to the model. When the memory is full it becomes ``older``, and
+    only what is met again moves back.
+    """
+
+    # ASCII punctuation other than the apostrophe, which may begin a piece with letters.
+    MARKS = re.compile(rb"(?<=[a-z])[!-&(-/:-@\[-`{-~]+")
+    # Lower-case letters of ASCII and Latin-1 in UTF-8.
+    LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+    PROBES = ("Word", "words, ... and more!?", "Caf\u00e9s")
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = {byte: char for char, byte in byte_alphabet().items()}
+        self.older: dict[bytes, bytes] = {}
+        whole = [self._whole(text.encode()) for text in self.PROBES]
+        if self.encode(list(self.PROBES)) != whole:
+            raise ValueError("not a tokenizer that ignores case, drops blanks and parts letters from punctuation")
+
+    def _whole(self, word: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            if self.LETTERS.fullmatch(word):
+                piece = word.decode() if word.isascii() else word.decode("latin-1").translate(self.letters)
+                ids = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+            else:
+                ids = self._whole(word)
+        if len(word) <= LONGEST_WORD:
+            self[word] = ids
+        return ids
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        found = []
+        for text in texts:
+            if len(self) > REMEMBERED_WORDS:
+                self.older = dict(self)
+                self.clear()
+            data = (text or "").encode("utf-8", "replace")
+            # The strings of special tokens must stay as they are.
+            if b"<|" not in data:
+                data = self.MARKS.sub(rb" \g<0>", data.lower())
+            found.append(b"".join(map(self.__getitem__, data.split())))
+        return found
+
+
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> FragmentEncoder:
-    """An encoder for a tokenizer that drops blanks, which mark certain cuts. A worker keeps it from task to task."""
-    return FragmentEncoder(definition, bytes.split)
+def word_encoder(definition: str) -> WordEncoder:
+    """A worker keeps its encoder from task to task."""
+    return WordEncoder(definition)
 
 
 @lru_cache(maxsize=1)

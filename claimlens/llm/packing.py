@@ -1,12 +1,11 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-Every document looks for its best BM25 neighbour in the whole corpus. Documents
-are ordered so that those with the same neighbour lie beside it, and dealt out
-in ranges. A task walks through its range in shards of about ``SHARD_TOKENS``
-tokens and builds a BM25 inverted index over each. The first unused document
-is the seed of a window; the index returns its unused neighbours, best first,
-and those that fit fill the window. When none fits, the best one is cut and its
-rest is the seed of the next window.
+Documents get places by the landmarks that they resemble most, are ordered by
+place and dealt out in ranges. A task walks through its range in shards of
+about ``SHARD_TOKENS`` tokens and builds a BM25 inverted index over each. The
+first unused document is the seed of a window; the index returns its unused
+neighbours, best first, and those that fit fill the window. When none fits,
+the best one is cut and its rest is the seed of the next window.
 
 Windows run on from shard to shard, so only a task's last one can be short. It
 is cut into sequences whose lengths are powers of two, which need no padding.
@@ -27,38 +26,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.bpe import PART, read_definition, word_encoder
-from claimlens.llm.neighbours import K1, B, best_neighbours, grouped
+from claimlens.llm.landmarks import K1, B, Landmarks, sample_texts, term_counts
 from claimlens.llm.store import saved
 from claimlens.llm.words import small_batches
 from claimlens.sources.tables import read_table
 
 WINDOW = 2048
-SHARD_TOKENS = 1 << 19
-# Tokens of a task's range: 64 MB of ids.
-TASK_TOKENS = 1 << 24
+# A shard has at most so many tokens (or one longer document) and documents.
+SHARD_TOKENS, SHARD_DOCS = 1 << 19, 1 << 12
+# Tokens of a task's range: 16 MB of ids.
+TASK_TOKENS = 1 << 22
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``id``, a number ``row`` of its own, the token count ``n`` and ``ids``."""
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+    """``id``, its ``place`` among the others, the token count ``n`` and ``ids``."""
+    context, text = docs.sparkSession.sparkContext, read_definition(tokenizer)
+    known = [np.frombuffer(x, dtype="<u4") for x in word_encoder(text).encode(sample_texts(docs))]
+    definition, landmarks = context.broadcast(text), context.broadcast(Landmarks(known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition.value)
         end = np.array([end_id], dtype="<u4").tobytes()
-        row = TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, size=PART):
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist(), joint=b" ")]
+            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+            places = landmarks.value.places([np.frombuffer(x, dtype="<u4") for x in ids])
             yield pa.record_batch(
                 {
                     "id": batch.column("id").cast(pa.int64()),
-                    "row": pa.array(range(row, row + len(ids)), pa.int64()),
+                    "place": pa.array(places, pa.int64()),
                     "n": pa.array([len(x) // 4 for x in ids], pa.int64()),
                     "ids": pa.array(ids, pa.binary()),
                 }
             )
-            row += len(ids)
 
-    return docs.mapInArrow(run, "id long, row long, n long, ids binary")
+    return docs.mapInArrow(run, "id long, place long, n long, ids binary")
 
 
 class Index:
@@ -66,9 +67,7 @@ class Index:
 
     def __init__(self, docs: list[np.ndarray]) -> None:
         lengths = np.array([len(x) for x in docs])
-        owner = np.repeat(np.arange(len(docs), dtype=np.int64), lengths)
-        pairs, tf = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + owner, return_counts=True)
-        terms, self.doc = np.divmod(pairs, len(docs))
+        terms, self.doc, tf = term_counts(docs)
         _, first, df = np.unique(terms, return_index=True, return_counts=True)
         idf = np.log((len(docs) - df + 0.5) / (df + 0.5)).clip(0)
         self.weight = np.repeat(idf, df) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.doc] / lengths.mean()))
@@ -173,15 +172,15 @@ def pack(
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
         for batch in small_batches(batches, "ids", SHARD_TOKENS * 4):
-            ids = [np.frombuffer(x, dtype="<u4") for x in batch.column("ids").to_pylist()]
-            if ids:
-                yield from table(packer.shard(list(zip(batch.column("id").to_pylist(), ids))))
+            for at in range(0, batch.num_rows, SHARD_DOCS):
+                part = batch.slice(at, SHARD_DOCS)
+                ids = [np.frombuffer(x, dtype="<u4") for x in part.column("ids").to_pylist()]
+                yield from table(packer.shard(list(zip(part.column("id").to_pylist(), ids))))
         yield from table(packer.rest())
 
     schema = "id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
-    placed = tokens.join(saved(grouped(best_neighbours(tokens)), "places"), "row")
-    place = ["area", "hub", "row"]
-    dealt = placed.repartitionByRange(max(1, -(-total // TASK_TOKENS)), *place).sortWithinPartitions(*place)
+    place = ["place", "id"]
+    dealt = tokens.repartitionByRange(max(1, -(-total // TASK_TOKENS)), *place).sortWithinPartitions(*place)
     return dealt.select("id", "ids").mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 

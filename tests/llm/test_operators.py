@@ -14,10 +14,10 @@ from claimlens.llm import (
     exact_dedup,
     fingerprints,
     kneser_ney,
+    landmarks,
     language_id,
     line_dedup,
     near_dedup,
-    neighbours,
     packing,
     secret_scan,
     toxicity,
@@ -119,15 +119,28 @@ def test_encoding_equals_the_library_and_decodes(docs):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_forgotten_fragments_are_encoded_again(monkeypatch, name):
     monkeypatch.setattr(bpe, "REMEMBERED", 5)
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 5)
     monkeypatch.setattr(bpe, "TOGETHER", 3)
     definition = bpe.read_definition(name)
     by_word = name.startswith("word")
-    encoder = bpe.FragmentEncoder(definition, bytes.split) if by_word else bpe.forced_boundary_encoder(definition)
+    encoder = bpe.WordEncoder(definition) if by_word else bpe.forced_boundary_encoder(definition)
     whole = Tokenizer.from_str(definition)
     for text in [_long(1, 20), _long(2, 20), TEXTS[11], _long(1, 20), "", _long(2, 20)] * 2:
-        ids = encoder.encode([text], joint=b" " if by_word else b"")[0]
+        ids = encoder.encode([text])[0]
         assert np.frombuffer(ids, dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
-        assert len(encoder.known) <= 5 + 20 + len(TEXTS[11])
+        assert len(encoder if by_word else encoder.known) <= 5 + 20 + len(TEXTS[11])
+
+
+def test_words_are_encoded_as_the_library_does():
+    # Texts made up for the test from parts that meet in every order.
+    parts = ["Word", "ab", "\u00c9t\u00e9", "e\u0301", "\u00df", "\u0130", "\u03a3", "7", "'s", "'", "'LL", ".", "!?", "<", "\u0338", "_", "\u201c"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n", "\u00a0", "\u4e2d", "\U0001f600", "\u0308", "x" * 90]
+    definition = bpe.read_definition("word_bpe_49k.json")
+    encoder, whole = bpe.WordEncoder(definition), Tokenizer.from_str(definition)
+    random = np.random.RandomState(3)
+    for text in ["".join(random.choice(parts, random.randint(1, 9))) for _ in range(20_000)]:
+        ids = np.frombuffer(encoder.encode([text])[0], dtype="<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_packing_places_every_token_once_without_padding(docs):
@@ -152,27 +165,32 @@ def test_neighbours_share_a_window():
     assert set(same) == {1}
 
 
-def test_the_best_neighbour_is_found_in_any_block(spark, monkeypatch):
-    # 240 documents in blocks of about 15; those of a topic are 40 rows apart.
-    monkeypatch.setattr(neighbours, "BLOCK_TOKENS", 1000)
+def test_landmark_scores_equal_a_plain_computation():
+    random = np.random.RandomState(4)
+    docs = [np.append(random.randint(0, 400, 50), 1000 + 20 * (i % 40) + random.randint(0, 20, 15)) for i in range(240)]
+    marks, tf = landmarks.Landmarks(docs[:80]), np.array([np.bincount(x, minlength=1800) for x in docs])
+    df = (tf[:80] > 0).sum(axis=0)
+    idf = np.where(df > 0, np.log((80 - df + 0.5) / (df + 0.5)).clip(0), 0)
+    weight = (tf[:80] > 0) * idf
+    weight = weight / np.linalg.norm(weight, axis=1, keepdims=True)
+    expected = (tf * 2.2 / (tf + 1.2)) @ weight.T
+    assert np.allclose(marks.scores(docs), expected, rtol=1e-4)
+    first = marks.places(docs) // marks.n ** (landmarks.NEAREST - 1)
+    assert (first == expected.argmax(axis=1)).mean() > 0.99
+    assert marks.places([np.zeros(0, "<u4"), np.array([5000])]).tolist() == [-1, -1]
+    assert landmarks.Landmarks([]).places(docs[:2]).tolist() == [-1, -1]
+
+
+def test_documents_of_a_topic_get_places_side_by_side(spark):
+    # 40 made-up topics with words of their own, dealt out in turn; every third document is one text.
     random = np.random.RandomState(4)
-    ids = [np.append(random.randint(0, 400, 50), 1000 + 20 * (i % 40) + random.randint(0, 20, 15)) for i in range(240)]
-    rows = [(i, len(x), bytearray(x.astype("<u4").tobytes())) for i, x in enumerate(ids)]
-    tokens = spark.createDataFrame(rows, "row long, n long, ids binary").repartitionByRange(3, "row")
-    links = neighbours.best_neighbours(tokens)
-    n, df = len(ids), np.bincount(np.concatenate([np.unique(x) for x in ids]))
-    idf = np.log((n - df + 0.5) / (df + 0.5)).clip(0)
-    tf = np.array([np.bincount(x, minlength=len(df)) for x in ids])
-    scores = (tf > 0) @ (idf * tf * 2.2 / (tf + 1.2)).T
-    np.fill_diagonal(scores, 0)
-    got = {r.row: r for r in links.collect()}
-    assert len(got) == n
-    for i, row in got.items():
-        assert row.score == pytest.approx(scores[i].max(), rel=1e-4) == pytest.approx(scores[i, row.best], rel=1e-4)
-    order = [r.row for r in neighbours.grouped(links).orderBy("area", "hub", "row").collect()]
-    at = np.argsort(order)
-    near = np.mean([abs(at[i] - at[row.best]) < 20 for i, row in got.items()])
-    assert sorted(order) == list(range(n)) and near > 0.7
+    word = lambda topic: "common%d" % random.randint(50) if random.rand() < 0.5 else f"{'abcdefgh'[topic % 8]}{'ijklm'[topic // 8]}{random.randint(9)}q"
+    texts = ["one text of many copies" if i % 3 == 0 else " ".join(word(i % 40) for _ in range(60)) for i in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    rows = packing.tokenized(docs, "word_bpe_49k.json", 1).orderBy("place", "id").collect()
+    assert len({r.place for r in rows if r.id % 3 == 0}) == 1
+    topics = [r.id % 40 for r in rows if r.id % 3]
+    assert np.mean([a == b for a, b in zip(topics, topics[1:])]) > 0.8
 
 
 def test_language_of_held_out_text(spark):
