@@ -33,7 +33,7 @@ from claimlens.sources.tables import read_table
 # Fragments in each half of a worker's memory, some 150 bytes each.
 REMEMBERED = 400_000
 # The same for words, and the longest one that is remembered.
-REMEMBERED_WORDS, LONGEST_WORD = 400_000, 64
+REMEMBERED_WORDS, LONGEST_WORD = 300_000, 64
 # Unknown fragments encoded as one text: enough to share its fixed cost, few enough to stay in the processor's cache.
 TOGETHER = 100
 # Bytes of text encoded at a time; the library needs some 100 times as much for it.
