@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
-# Landmarks wanted, and the most bytes of text that one may have. No more than twice as many are ever gathered: 8 MB.
-LANDMARKS, LONGEST = 1024, 4096
+# Landmarks wanted, and the most bytes of text that one may have. No more than twice as many are ever gathered: 2 MB.
+LANDMARKS, LONGEST = 256, 4096
 NEAREST = 3
 # Documents scored at a time.
 TOGETHER = 512
