@@ -31,7 +31,7 @@ from claimlens.llm.words import BLANKS, small_batches
 from claimlens.sources.tables import read_table
 
 # Fragments in each half of a worker's memory, some 150 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 # The same for words, and the longest one that is remembered.
 REMEMBERED_WORDS, LONGEST_WORD = 300_000, 64
 # Unknown fragments encoded as one text: enough to share its fixed cost, few enough to stay in the processor's cache.
