@@ -1,13 +1,14 @@
-"""The three payment regressors on MLlib: fit, predict, evaluate, save and reload.
+"""The three payment regressors: fit, predict, evaluate, save and reload.
 
 Fitting is distributed: the linear model aggregates its normal equations in
-one pass over the rows; the tree ensembles grow level by level from binned
-split statistics aggregated across executors. Nothing pulls training rows
-to the driver.
+one pass over the rows. The tree ensembles see binned features, so one pass adds
+the rows up by cell of the binned features, and the trees grow from these totals.
+Nothing pulls training rows to the driver.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import schemas
+from claimlens.modeling import grid
 from claimlens.session import ensure_checkpoint_dir
 
 MODEL_NAMES = ["linear_regression", "random_forest", "gradient_boosting"]
@@ -32,51 +34,78 @@ MAX_DEPTH = 5
 LEARNING_RATE = 0.1
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=schemas.FEATURES, outputCol="features_vec", handleInvalid="error")
-
-
-def estimator(name: str, trees: int = TREES, max_depth: int = MAX_DEPTH, learning_rate: float = LEARNING_RATE):
-    common = {"featuresCol": "features_vec", "labelCol": schemas.LABEL, "predictionCol": "prediction"}
-    if name == "linear_regression":
-        # Plain least squares with intercept, solved from the normal equations.
-        return LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True, **common)
-    if name == "random_forest":
-        # Bootstrap samples, every feature considered at each split, variance impurity.
-        return RandomForestRegressor(
-            numTrees=trees, maxDepth=max_depth, seed=SEED, featureSubsetStrategy="all", bootstrap=True, **common
-        )
-    if name == "gradient_boosting":
-        # MLlib fits each tree to the squared-loss pseudo-residual 2 * (y - F),
-        # so half the step adds ``learning_rate`` times a tree fitted to y - F:
-        # split choice is unchanged by scaling the target, leaf means scale by 2.
-        return GBTRegressor(
-            # MLlib takes the first tree whole, as the start value; ``trees`` scaled ones follow.
-            maxIter=trees + 1,
-            maxDepth=max_depth,
-            stepSize=learning_rate / 2,
-            seed=SEED,
-            lossType="squared",
-            subsamplingRate=1.0,
-            checkpointInterval=10,
-            featureSubsetStrategy="all",
-            **common,
-        )
-    raise ValueError(f"unknown model {name!r}")
+def _assembler(columns: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=columns, outputCol="features_vec", handleInvalid="error")
 
 
-def fit(name: str, train: DataFrame, **params) -> PipelineModel:
-    """Fit the named model on ``train``.
+COMMON = {"featuresCol": "features_vec", "labelCol": schemas.LABEL, "predictionCol": "prediction"}
+
+
+def fit_linear(train: DataFrame) -> PipelineModel:
+    """Plain least squares with intercept, solved from the normal equations."""
+    linear = LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True, **COMMON)
+    return Pipeline(stages=[_assembler(schemas.FEATURES), linear]).fit(spread(train))
+
+
+def fit_random_forest(train: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> PipelineModel:
+    """Bootstrap samples, every feature considered at each split, variance impurity."""
+    forest = RandomForestRegressor(
+        numTrees=trees, maxDepth=max_depth, seed=SEED, featureSubsetStrategy="all", bootstrap=True, **COMMON
+    )
+    return Pipeline(stages=[_assembler(schemas.FEATURES), forest]).fit(spread(train))
+
+
+def fit_gradient_boosting(
+    train: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, learning_rate: float = LEARNING_RATE
+) -> PipelineModel:
+    """Each tree is fitted to the residuals of all rows, added up by cell.
+
+    MLlib fits each tree to the squared-loss pseudo-residual 2 * (y - F), so
+    half the step adds ``learning_rate`` times a tree fitted to y - F: split
+    choice is unchanged by scaling the target, leaf means scale by 2.
 
-    A reliable checkpoint folder is made sure of first: the tree learners
-    checkpoint their intermediate RDDs every ``checkpointInterval`` (10)
-    iterations, so a lost executor costs at most ten stages of recompute
-    instead of the whole boosting lineage.
+    The learner checkpoints its intermediate data every ``checkpointInterval``
+    stages, so a reliable folder for that is made sure of first.
     """
     ensure_checkpoint_dir(train.sparkSession)
-    return Pipeline(stages=[_assembler(), estimator(name, **params)]).fit(spread(train))
+    binner, assembler = grid.binner(train), _assembler(grid.BIN_COLUMNS)
+    boosting = GBTRegressor(
+        # MLlib takes the first tree whole, as the start value; ``trees`` scaled ones follow.
+        maxIter=trees + 1,
+        maxDepth=max_depth,
+        stepSize=learning_rate / 2,
+        seed=SEED,
+        lossType="squared",
+        subsamplingRate=1.0,
+        checkpointInterval=10,
+        featureSubsetStrategy="all",
+        weightCol="weight",
+        # MLlib looks for splits in at least the square of this many rows, so in every cell.
+        maxBins=math.isqrt(grid.BINS ** len(schemas.FEATURES)) + 1,
+        **COMMON,
+    )
+    cells = assembler.transform(grid.cells(binner.transform(train))).coalesce(CELL_PARTITIONS).persist()
+    try:
+        return PipelineModel([binner, assembler, boosting.fit(cells)])
+    finally:
+        cells.unpersist()
+
+
+FITS = {
+    "linear_regression": fit_linear,
+    "random_forest": fit_random_forest,
+    "gradient_boosting": fit_gradient_boosting,
+}
+
+
+def fit(name: str, train: DataFrame, **params) -> PipelineModel:
+    """Fit the named model on ``train``."""
+    if name not in FITS:
+        raise ValueError(f"unknown model {name!r}")
+    return FITS[name](train, **params)
 
 
+CELL_PARTITIONS = 4
 ROWS_PER_PARTITION = 100_000
 LEAST_PARTITIONS = 8
 
@@ -84,12 +113,12 @@ LEAST_PARTITIONS = 8
 def spread(df: DataFrame) -> DataFrame:
     """Deal the training rows out by their values, in partitions that depend on the data alone.
 
-    Tree learners draw their samples partition by partition. With the same
-    rows in the same places, a seeded fit gives the same model on any cluster.
+    Bootstrap samples are drawn partition by partition. With the same rows in
+    the same places, a seeded fit gives the same model on any cluster.
     """
     columns = [*schemas.FEATURES, schemas.LABEL]
     partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
-    return df.repartition(partitions, *columns).sortWithinPartitions(*columns)
+    return df.select(*columns).repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
 def final_stage(model: PipelineModel):
@@ -114,7 +143,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     last = final_stage(model)
     if isinstance(last, LinearRegressionModel):
         return rows.withColumn("prediction", linear_prediction(last))
-    return model.transform(rows).drop("features_vec")
+    return model.transform(rows).drop("features_vec", *grid.BIN_COLUMNS)
 
 
 def regression_metrics(predictions: DataFrame, label: str = schemas.LABEL, prediction: str = "prediction") -> DataFrame:
@@ -140,12 +169,21 @@ def regression_metrics(predictions: DataFrame, label: str = schemas.LABEL, predi
 
 
 def stage_rmse(model: PipelineModel, rows: DataFrame) -> list[float]:
-    """RMSE after each boosting stage, from one distributed pass over ``rows``; the start value is no stage."""
+    """RMSE after each boosting stage, from one pass over ``rows``; the start value is no stage.
+
+    All rows of a cell get the same prediction, so their squared error is that
+    of their mean and what they differ from it.
+    """
     last = final_stage(model)
     if not isinstance(last, GBTRegressionModel):
         raise TypeError("per-stage errors need a gradient-boosted model")
-    assembled = model.stages[0].transform(rows)
-    return [mse**0.5 for mse in last.evaluateEachIteration(assembled, "squared")[1:]]
+    binner, assembler = model.stages[:2]
+    cells = assembler.transform(grid.cells(binner.transform(rows))).coalesce(CELL_PARTITIONS).persist()
+    try:
+        within = cells.agg(F.sum("spread") / F.sum("weight")).first()[0]
+        return [(mse + within) ** 0.5 for mse in last.evaluateEachIteration(cells, "squared")[1:]]
+    finally:
+        cells.unpersist()
 
 
 @dataclass

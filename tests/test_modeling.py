@@ -7,7 +7,10 @@ import re
 import numpy as np
 import pytest
 from compare import assert_same_rows, duckdb_rows
+from pyspark.sql import functions as F
 
+from claimlens import schemas
+from claimlens.modeling import grid, models
 from claimlens.plans import modeling, modeling_sql
 
 
@@ -114,3 +117,25 @@ def test_outliers_are_beyond_three_sigma(spark, sf01):
     scored = modeling.score_claims_with_best_model(spark, sf01)
     assert scored.count() == modeling.training_set(spark, sf01).count()
     assert scored.select("model").distinct().count() == 1
+
+
+def _priced_rows(spark, n):
+    x = [(F.rand(i) * 1000).alias(c) for i, c in enumerate(schemas.FEATURES)]
+    return spark.range(n).select(*x).withColumn(schemas.LABEL, F.col(schemas.FEATURES[2]) / 4 + F.rand(9))
+
+
+def test_cells_stand_for_every_row(spark):
+    rows = _priced_rows(spark, 60_000)
+    cells = grid.cells(grid.binner(rows).transform(rows)).collect()
+    assert len(cells) <= grid.BINS**3
+    assert sum(c.weight for c in cells) == 60_000
+    total = rows.agg(F.sum(schemas.LABEL)).first()[0]
+    assert sum(c.weight * c[schemas.LABEL] for c in cells) == pytest.approx(total)
+
+
+def test_boosting_splits_keep_the_order_of_values_and_errors_are_those_of_rows(spark):
+    rows = _priced_rows(spark, 5_000)
+    model = models.fit("gradient_boosting", rows, trees=3)
+    assert " in {" not in models.final_stage(model)._call_java("toDebugString")
+    found = models.regression_metrics(models.predict(model, rows)).first()
+    assert models.stage_rmse(model, rows)[-1] == pytest.approx(found.rmse)
