@@ -18,13 +18,13 @@ from pyspark.ml.regression import (
     GBTRegressor,
     LinearRegression,
     LinearRegressionModel,
-    RandomForestRegressor,
 )
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.modeling import grid
+from claimlens.modeling.forest import fit_forest
 from claimlens.session import ensure_checkpoint_dir
 
 MODEL_NAMES = ["linear_regression", "random_forest", "gradient_boosting"]
@@ -48,11 +48,11 @@ def fit_linear(train: DataFrame) -> PipelineModel:
 
 
 def fit_random_forest(train: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> PipelineModel:
-    """Bootstrap samples, every feature considered at each split, variance impurity."""
-    forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, seed=SEED, featureSubsetStrategy="all", bootstrap=True, **COMMON
-    )
-    return Pipeline(stages=[_assembler(schemas.FEATURES), forest]).fit(spread(train))
+    """Bootstrap samples of all rows, every feature considered at each split, squared error."""
+    binner = grid.binner(train)
+    shape = [len(splits) - 1 for splits in binner.getSplitsArray()]
+    binned = binner.transform(spread(train))
+    return PipelineModel([binner, fit_forest(binned, grid.BIN_COLUMNS, schemas.LABEL, shape, trees, max_depth, SEED)])
 
 
 def fit_gradient_boosting(
@@ -106,7 +106,7 @@ def fit(name: str, train: DataFrame, **params) -> PipelineModel:
 
 
 CELL_PARTITIONS = 4
-ROWS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 1_000_000
 LEAST_PARTITIONS = 8
 
 

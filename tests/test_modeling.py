@@ -10,7 +10,7 @@ from compare import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
 from claimlens import schemas
-from claimlens.modeling import grid, models
+from claimlens.modeling import forest, grid, models
 from claimlens.plans import modeling, modeling_sql
 
 
@@ -139,3 +139,18 @@ def test_boosting_splits_keep_the_order_of_values_and_errors_are_those_of_rows(s
     assert " in {" not in models.final_stage(model)._call_java("toDebugString")
     found = models.regression_metrics(models.predict(model, rows)).first()
     assert models.stage_rmse(model, rows)[-1] == pytest.approx(found.rmse)
+
+
+def test_forest_draws_every_row_about_once_for_each_tree(spark):
+    rows = _priced_rows(spark, 20_000).withColumn("bin", F.floor(F.col(schemas.FEATURES[2]) / 100))
+    drawn = forest.bootstrap_totals(rows, ["bin"], schemas.LABEL, [10], 20, 1).groupBy("tree").agg(F.sum("rows").alias("n")).collect()
+    assert len(drawn) == 20 and len({r.n for r in drawn}) > 1
+    assert all(abs(r.n - 20_000) < 1_000 for r in drawn)
+
+
+def test_a_tree_splits_where_the_error_falls_most():
+    rows, totals = np.ones((3, 4)), np.zeros((3, 4))
+    totals[:, 2:] = 8
+    totals[2, 3] = 9
+    leaves = sorted(forest.grow(rows, totals, 1))
+    assert leaves == [[0, 3, 0, 2, 0], [0, 3, 2, 4, pytest.approx(49 / 6)]]
