@@ -229,6 +229,18 @@ def test_toxicity_of_held_out_text():
     assert model.scores([None, ""]).tolist() == model.scores(["", None]).tolist()
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    taught = []
+    start = toxicity.TextCnn.start
+    monkeypatch.setattr(toxicity.TextCnn, "start", lambda model, counts: (taught.append(counts[-1]), start(model, counts))[1])
+    # "vilex" is a made-up insult for the test.
+    text = F.concat(F.lit("one two "), F.when(F.col("doc_id") % 2 == 1, "vilex").otherwise("three"), F.lit(" four"))
+    docs = spark.range(20_000).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert sum(taught[0]) == pytest.approx(16_000, rel=0.02)
+    assert (model.scores(["one vilex", "one three"]) >= toxicity.CUT).tolist() == [True, False]
+
+
 def test_language_model_sums_to_one_and_counts_exactly(spark):
     texts = ["a b a b c", "a b d", "b a", "", None, "c c c a"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
