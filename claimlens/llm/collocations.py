@@ -1,9 +1,14 @@
 """Phrases whose words occur together far more often than their parts would let expect.
 
-Each word is taken once, with the words that follow it in lead columns, padded
-with nulls at the end of a piece of text. Only these longest windows are
-counted. Every shorter phrase is the beginning of some of them, so a rollup over
-the counts gives its number too, without another pass over the words.
+Each word is taken once, with the words that follow it in its piece of text. Only
+these longest windows are counted. Every shorter phrase is the beginning of some
+of them, so a rollup over the counts gives its number too, without another pass
+over the words.
+
+Most windows are unique, and no phrase can be frequent that holds a rare pair of
+neighbours. So pairs are counted first, by a short hash, and a window ends
+before the first pair that is surely rare. Pairs with the same hash are counted
+together, which can only keep a window too long; the counts stay exact.
 
 A phrase is cut in two at each of its borders, and its weakest cut gives the
 score ``a * a / (l * r)`` in millionths: ``a`` counts the phrase, ``l`` and ``r``
@@ -17,12 +22,18 @@ ties go by the phrase's count, then by the phrase in UTF-8 byte order.
 
 from __future__ import annotations
 
-import string
+from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.store import saved
+from claimlens.llm.words import BASE, PIECE, WordHasher, mix, small_batches
 from claimlens.sources.tables import read_table
 
 LONGEST = 3
@@ -32,23 +43,96 @@ PERCENT_INSIDE = 50
 TOP = 2000
 # Parts in which a language's phrases are ranked before the last ranking.
 SALTS = 64
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]+"
-BLANKS = r"[\x20\x09]+"
+# Size of the bitmap of frequent pairs.
+BITS_PER_PAIR = 16
+PIECE_ENDS = b".,;:!?\n\v\f\r"
+# A-Z in lower case, one kind of blank, and one kind of end for pieces.
+PLAIN = bytes(ord("\n") if byte in PIECE_ENDS else ord(" ") if byte == ord("\t") else byte for byte in range(256)).lower()
 
 
 def _words(n: int) -> list[str]:
     return [f"w{k}" for k in range(1, n + 1)]
 
 
-def windows(docs: DataFrame, n: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang`` and a ``window`` for each word: the word and up to ``n - 1`` after it in its piece, with blanks between."""
-    lower = F.translate(F.col(text_col), string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(
-        F.coalesce(lang_col, F.lit("und")).alias("lang"), F.explode(F.split(lower, PIECE_ENDS)).alias("piece")
-    )
-    words = pieces.select("lang", F.array_remove(F.split("piece", BLANKS), "").alias("w1")).where(F.size("w1") > 0)
-    leads = words.select("lang", "w1", *(F.slice("w1", k, F.size("w1")).alias(f"w{k}") for k in range(2, n + 1)))
-    return leads.select("lang", F.inline(F.arrays_zip(*_words(n)))).select("lang", F.concat_ws(" ", *_words(n)).alias("window"))
+class Neighbours(NamedTuple):
+    """Words of some texts of one language: ``data`` from ``starts`` to ``ends``, one blank apart within a piece.
+
+    ``pairs`` hashes each word with the next one, and ``joined`` says whether both are in the same piece.
+    """
+
+    lang: str
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    pairs: np.ndarray
+    joined: np.ndarray
+
+
+def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[Neighbours]:
+    """The words of all texts in batches of ``lang`` and ``text``."""
+    hasher = WordHasher()
+    for batch in small_batches(batches):
+        by_lang = defaultdict(list)
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            by_lang[lang].append((text or "").encode("utf-8", "replace"))
+        for lang, texts in by_lang.items():
+            blob, at = b"\n".join([*texts, b""]).translate(PLAIN), 0
+            while b"  " in blob:
+                blob = blob.replace(b"  ", b" ")
+            while at < len(blob):
+                to = blob.find(b"\n", at + PIECE) + 1 or len(blob)
+                starts, hashes = hasher.piece(blob[at:to])
+                data, at = np.frombuffer(blob[at:to], dtype=np.uint8), to
+                if len(starts):
+                    blank = (data == ord(" ")) | (data == ord("\n"))
+                    ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+                    piece = np.cumsum(data == ord("\n"))[starts]
+                    both = mix(hashes[:-1, 0] * np.uint64(BASE) + hashes[1:, 0] + np.uint64(crc32(lang.encode())))
+                    yield Neighbours(lang, data, starts, ends, (both >> np.uint64(32)).astype(np.uint32), piece[1:] == piece[:-1])
+
+
+def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap in which every pair of neighbours that occurs ``least`` times has its bit set, by its hash.
+
+    It takes two bytes for each such pair, 8 KB at least. At most one in ``BITS_PER_PAIR`` other pairs has a set bit too.
+    """
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in neighbours(batches):
+            yield pa.record_batch({"pair": found.pairs[found.joined].view(np.int32)})
+
+    counts = docs.mapInArrow(pairs, "pair int").groupBy("pair").agg(F.count("*").alias("f"))
+    frequent = counts.where(F.col("f") >= least).select("pair").toArrow()["pair"].to_numpy().view(np.uint32)
+    bitmap = np.zeros(max(1 << 13, len(frequent) * BITS_PER_PAIR // 8), dtype=np.uint8)
+    bits = frequent % np.uint64(8 * len(bitmap))
+    np.bitwise_or.at(bitmap, bits >> np.uint64(3), np.left_shift(1, bits & np.uint64(7), dtype=np.uint8, casting="unsafe"))
+    return bitmap
+
+
+def frequent_windows(docs: DataFrame, n: int, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``lang``, ``window`` and how often it was seen, ``f``, in parts still to be added up.
+
+    Each word begins one window, of up to ``n`` words with blanks between, that ends with its piece or before the
+    first pair that is surely rare.
+    """
+    docs = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    bitmap = frequent_pairs(docs, least)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, data, starts, ends, pairs, joined in neighbours(batches):
+            bits = pairs % np.uint64(8 * len(bitmap))
+            frequent = joined & ((bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+            last, goes_on = np.arange(len(starts)), np.ones(len(starts), dtype=bool)
+            for k in range(n - 1):
+                goes_on &= np.concatenate([frequent[k:], np.zeros(k + 1, dtype=bool)])[: len(starts)]
+                last += goes_on
+            sizes = ends[last] - starts
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            text = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+            strings = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text))
+            window, f = strings.value_counts().flatten()
+            yield pa.record_batch({"lang": pa.repeat(lang, len(f)), "window": window, "f": f})
+
+    return docs.mapInArrow(windows, "lang string, window string, f long")
 
 
 def phrase_counts(docs: DataFrame, n: int, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -57,7 +141,8 @@ def phrase_counts(docs: DataFrame, n: int, least: int, text_col: str = "text", l
     The empty phrase has the number of all words.
     """
     names = _words(n - 1)
-    every = windows(docs, n, text_col, lang_col).groupBy("lang", "window").agg(F.count("*").alias("f"))
+    every = frequent_windows(docs, n, least, text_col, lang_col)
+    every = every.groupBy("lang", "window").agg(F.sum("f").alias("f"))
     words = F.split("window", " ")
     # As one condition, it stays behind the count, whose shuffle then serves both uses.
     full = F.when(F.col("f") >= least, F.size(words)) == n

@@ -148,3 +148,12 @@ def test_an_empty_table_gives_an_empty_result(spark):
     assert transducer.decode(transducer.encode(empty, "byte_bpe_50k.tiktoken"), "byte_bpe_50k.tiktoken").count() == 0
     assert fill_in_middle.fill_in_middle(empty).count() == 0
     assert collocations.collocations(empty).count() == 0
+
+
+def test_windows_end_before_rare_pairs(spark):
+    # Words made up for the test: one phrase occurs twelve times, each time before a word of its own.
+    rows = [("en", f"of the same Unique{i} other{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = collocations.frequent_windows(docs, 3, 10).groupBy("window").agg(F.sum("f"))
+    want = {"of the same": 12, "the same": 12, "same": 12} | {f"{w}{i}": 1 for i in range(12) for w in ("unique", "other")}
+    assert dict(map(tuple, found.collect())) == want
