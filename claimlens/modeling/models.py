@@ -42,9 +42,16 @@ COMMON = {"featuresCol": "features_vec", "labelCol": schemas.LABEL, "predictionC
 
 
 def fit_linear(train: DataFrame) -> PipelineModel:
-    """Plain least squares with intercept, solved from the normal equations."""
+    """Plain least squares with intercept, solved from the normal equations.
+
+    The learner passes over the rows several times, so they are read and dealt out once and kept for it.
+    """
     linear = LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True, **COMMON)
-    return Pipeline(stages=[_assembler(schemas.FEATURES), linear]).fit(spread(train))
+    rows = spread(train).persist()
+    try:
+        return Pipeline(stages=[_assembler(schemas.FEATURES), linear]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def fit_random_forest(train: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> PipelineModel:

@@ -124,6 +124,19 @@ def _priced_rows(spark, n):
     return spark.range(n).select(*x).withColumn(schemas.LABEL, F.col(schemas.FEATURES[2]) / 4 + F.rand(9))
 
 
+def test_a_linear_fit_reads_its_rows_for_their_number_and_once_for_all_passes(spark):
+    rows = spark.range(500).selectExpr(*(f"cast(id * {k} % 97 as double) {c}" for k, c in enumerate([*schemas.FEATURES, schemas.LABEL], 3)))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    models.fit_linear(rows.mapInArrow(count, rows.schema))
+    assert read.value == 2 * 500
+
+
 def test_cells_stand_for_every_row(spark):
     rows = _priced_rows(spark, 60_000)
     cells = grid.cells(grid.binner(rows).transform(rows)).collect()
