@@ -53,6 +53,14 @@ def test_odd_bodies(spark):
     assert [(r.HCPCS_Cd, r.Tot_Srvcs) for r in got] == [("a", None), (None, None), ("b", 12.0)]
 
 
+def test_a_field_is_looked_up_once_and_the_first_of_two_values_counts(spark):
+    # Made up for the test: a record that names a key twice.
+    twice = '[{"HCPCS_Cd": "a", "HCPCS_Cd": "b", "Tot_Srvcs": "3"}, {"HCPCS_Cd": "c"}]'
+    records = pg.explode_records(pg.latest_usable(_pages(spark, (0, 1, twice))))
+    assert [(r.HCPCS_Cd, r.Tot_Srvcs) for r in records.orderBy("record_offset").collect()] == [("a", 3.0), ("c", None)]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("[Rndrng_NPI]") == 1
+
+
 @pytest.mark.parametrize("full", [{0, 1, 2}, {0, 5}, set(), set(range(40)) - {16}, set(range(64)) - {16, 32}, {0, 32}])
 def test_end_of_pages_lies_behind_every_page(full):
     assert end_of_pages(lambda page: page not in full) > max(full, default=0)
