@@ -9,10 +9,12 @@ Nothing pulls training rows to the driver.
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -41,29 +43,57 @@ def _assembler(columns: list[str]) -> VectorAssembler:
 COMMON = {"featuresCol": "features_vec", "labelCol": schemas.LABEL, "predictionCol": "prediction"}
 
 
-def fit_linear(train: DataFrame) -> PipelineModel:
-    """Plain least squares with intercept, solved from the normal equations.
+class TrainingRows:
+    """Training rows that several fits share.
 
-    The learner passes over the rows several times, so they are read and dealt out once and kept for it.
+    They are read, dealt out and kept when the first fit asks for them, and their
+    bins are found once. Leaving the ``with`` block lets them go.
     """
+
+    def __init__(self, train: DataFrame) -> None:
+        self._train = train
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return spread(self._train).persist()
+
+    @cached_property
+    def binner(self) -> Bucketizer:
+        return grid.binner(self.rows)
+
+    def __enter__(self) -> TrainingRows:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if "rows" in vars(self):
+            self.rows.unpersist()
+
+
+def _shared(train: DataFrame | TrainingRows) -> AbstractContextManager[TrainingRows]:
+    """``train`` as it is if other fits share it, else kept for one fit."""
+    return nullcontext(train) if isinstance(train, TrainingRows) else TrainingRows(train)
+
+
+def fit_linear(train: DataFrame | TrainingRows) -> PipelineModel:
+    """Plain least squares with intercept, solved from the normal equations."""
     linear = LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True, **COMMON)
-    rows = spread(train).persist()
-    try:
-        return Pipeline(stages=[_assembler(schemas.FEATURES), linear]).fit(rows)
-    finally:
-        rows.unpersist()
+    with _shared(train) as kept:
+        return Pipeline(stages=[_assembler(schemas.FEATURES), linear]).fit(kept.rows)
 
 
-def fit_random_forest(train: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> PipelineModel:
+def fit_random_forest(
+    train: DataFrame | TrainingRows, trees: int = TREES, max_depth: int = MAX_DEPTH
+) -> PipelineModel:
     """Bootstrap samples of all rows, every feature considered at each split, squared error."""
-    binner = grid.binner(train)
-    shape = [len(splits) - 1 for splits in binner.getSplitsArray()]
-    binned = binner.transform(spread(train))
-    return PipelineModel([binner, fit_forest(binned, grid.BIN_COLUMNS, schemas.LABEL, shape, trees, max_depth, SEED)])
+    with _shared(train) as kept:
+        binner = kept.binner
+        shape = [len(splits) - 1 for splits in binner.getSplitsArray()]
+        binned = binner.transform(kept.rows)
+        return PipelineModel([binner, fit_forest(binned, grid.BIN_COLUMNS, schemas.LABEL, shape, trees, max_depth, SEED)])
 
 
 def fit_gradient_boosting(
-    train: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, learning_rate: float = LEARNING_RATE
+    train: DataFrame | TrainingRows, trees: int = TREES, max_depth: int = MAX_DEPTH, learning_rate: float = LEARNING_RATE
 ) -> PipelineModel:
     """Each tree is fitted to the residuals of all rows, added up by cell.
 
@@ -74,8 +104,7 @@ def fit_gradient_boosting(
     The learner checkpoints its intermediate data every ``checkpointInterval``
     stages, so a reliable folder for that is made sure of first.
     """
-    ensure_checkpoint_dir(train.sparkSession)
-    binner, assembler = grid.binner(train), _assembler(grid.BIN_COLUMNS)
+    assembler = _assembler(grid.BIN_COLUMNS)
     boosting = GBTRegressor(
         # MLlib takes the first tree whole, as the start value; ``trees`` scaled ones follow.
         maxIter=trees + 1,
@@ -91,11 +120,13 @@ def fit_gradient_boosting(
         maxBins=math.isqrt(grid.BINS ** len(schemas.FEATURES)) + 1,
         **COMMON,
     )
-    cells = assembler.transform(grid.cells(binner.transform(train))).coalesce(CELL_PARTITIONS).persist()
-    try:
-        return PipelineModel([binner, assembler, boosting.fit(cells)])
-    finally:
-        cells.unpersist()
+    with _shared(train) as kept:
+        ensure_checkpoint_dir(kept.rows.sparkSession)
+        cells = assembler.transform(grid.cells(kept.binner.transform(kept.rows))).coalesce(CELL_PARTITIONS).persist()
+        try:
+            return PipelineModel([kept.binner, assembler, boosting.fit(cells)])
+        finally:
+            cells.unpersist()
 
 
 FITS = {
@@ -105,8 +136,8 @@ FITS = {
 }
 
 
-def fit(name: str, train: DataFrame, **params) -> PipelineModel:
-    """Fit the named model on ``train``."""
+def fit(name: str, train: DataFrame | TrainingRows, **params) -> PipelineModel:
+    """Fit the named model on ``train``; fits on the same ``TrainingRows`` read them once."""
     if name not in FITS:
         raise ValueError(f"unknown model {name!r}")
     return FITS[name](train, **params)

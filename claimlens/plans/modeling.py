@@ -49,12 +49,20 @@ def _side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     return train_test_split(spark, data_dir).where(F.col("split") == side)
 
 
+def fitted_models(
+    spark: SparkSession, data_dir: str, names: list[str] = models.MODEL_NAMES
+) -> dict[str, PipelineModel]:
+    """The named models fitted on the train rows, each once per application and input."""
+    source = (spark.sparkContext.applicationId, stamp(spark, table_path(data_dir, "raw_claims")))
+    with models.TrainingRows(_side(spark, data_dir, "train")) as train:
+        for name in names:
+            if (*source, name) not in _FITTED:
+                _FITTED[(*source, name)] = models.fit(name, train)
+    return {name: _FITTED[(*source, name)] for name in names}
+
+
 def fitted_model(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
-    """The named model fitted on the train rows, fitted once per application and input."""
-    key = (spark.sparkContext.applicationId, stamp(spark, table_path(data_dir, "raw_claims")), name)
-    if key not in _FITTED:
-        _FITTED[key] = models.fit(name, _side(spark, data_dir, "train"))
-    return _FITTED[key]
+    return fitted_models(spark, data_dir, [name])[name]
 
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,18 +149,19 @@ def compare_models(
     test = split.where(F.col("split") == "test")
     train_rows = train.count()
     records, uris, metric_rows = [], {}, []
-    for name in models.MODEL_NAMES:
-        start = dt.datetime.now(dt.timezone.utc)
-        model = (fitted or {}).get(name) or models.fit(name, train)
-        m = models.regression_metrics(models.predict(model, test)).first()
-        uri = os.path.join(work_dir, "models", f"{name}-{start.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}")
-        models.save(model, uri)
-        end = dt.datetime.now(dt.timezone.utc)
-        uris[name] = uri
-        metric_rows.append((name, m.r2, m.rmse, m.mae, train_rows, m.test_rows))
-        run_id = uuid.uuid5(uuid.NAMESPACE_OID, f"{run_key}/{name}").hex if run_key else ""
-        measured = (m.r2, m.rmse, m.mae, train_rows, m.test_rows)
-        records.append(RunRecord(experiment, name, start, end, *measured, uri, run_id=run_id))
+    with models.TrainingRows(train) as shared:
+        for name in models.MODEL_NAMES:
+            start = dt.datetime.now(dt.timezone.utc)
+            model = (fitted or {}).get(name) or models.fit(name, shared)
+            m = models.regression_metrics(models.predict(model, test)).first()
+            uri = os.path.join(work_dir, "models", f"{name}-{start.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}")
+            models.save(model, uri)
+            end = dt.datetime.now(dt.timezone.utc)
+            uris[name] = uri
+            metric_rows.append((name, m.r2, m.rmse, m.mae, train_rows, m.test_rows))
+            run_id = uuid.uuid5(uuid.NAMESPACE_OID, f"{run_key}/{name}").hex if run_key else ""
+            measured = (m.r2, m.rmse, m.mae, train_rows, m.test_rows)
+            records.append(RunRecord(experiment, name, start, end, *measured, uri, run_id=run_id))
     log_path = open_run_log(spark, os.path.join(work_dir, "run_log"), run_log_seed)
     append_runs(spark, log_path, records)
     metrics = spark.createDataFrame(
@@ -164,7 +173,7 @@ def compare_models(
 def _compare_for_input(
     spark: SparkSession, data_dir: str, work_dir: str, experiment: str = DEFAULT_EXPERIMENT
 ) -> ComparedModels:
-    fitted = {name: fitted_model(spark, data_dir, name) for name in models.MODEL_NAMES}
+    fitted = fitted_models(spark, data_dir)
     split = train_test_split(spark, data_dir)
     return compare_models(spark, split, work_dir, read_model_runs(spark, data_dir), experiment, fitted)
 
@@ -183,7 +192,7 @@ def run_log_append(
 
 def _metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
-    for name in models.MODEL_NAMES:
+    for name in fitted_models(spark, data_dir):
         m = _metrics(spark, data_dir, name).first()
         rows.append((name, m.r2, m.rmse, m.mae))
     return spark.createDataFrame(rows, "model string, r2 double, rmse double, mae double")

@@ -62,8 +62,9 @@ def backtest_payment_models(
     quarters, scored = sorted(counts), []
     for before, now in zip(quarters, quarters[1:]):
         train, test = (rows.where(F.col("quarter") == quarter) for quarter in (before, now))
-        for name in names:
-            m = models.regression_metrics(models.predict(models.fit(name, train), test)).first()
-            scored.append((now, name, before, counts[before], m.test_rows, m.r2, m.rmse, m.mae))
+        with models.TrainingRows(train) as shared:
+            for name in names:
+                m = models.regression_metrics(models.predict(models.fit(name, shared), test)).first()
+                scored.append((now, name, before, counts[before], m.test_rows, m.r2, m.rmse, m.mae))
     columns = "quarter string, model string, trained_on string, train_rows bigint, test_rows bigint"
     return spark.createDataFrame(scored, f"{columns}, r2 double, rmse double, mae double")

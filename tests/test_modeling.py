@@ -124,7 +124,8 @@ def _priced_rows(spark, n):
     return spark.range(n).select(*x).withColumn(schemas.LABEL, F.col(schemas.FEATURES[2]) / 4 + F.rand(9))
 
 
-def test_a_linear_fit_reads_its_rows_for_their_number_and_once_for_all_passes(spark):
+def _counted_rows(spark):
+    """500 rows, and how many of them have been read so far."""
     rows = spark.range(500).selectExpr(*(f"cast(id * {k} % 97 as double) {c}" for k, c in enumerate([*schemas.FEATURES, schemas.LABEL], 3)))
     read = spark.sparkContext.accumulator(0)
 
@@ -133,7 +134,21 @@ def test_a_linear_fit_reads_its_rows_for_their_number_and_once_for_all_passes(sp
             read.add(batch.num_rows)
             yield batch
 
-    models.fit_linear(rows.mapInArrow(count, rows.schema))
+    return rows.mapInArrow(count, rows.schema), read
+
+
+def test_a_linear_fit_reads_its_rows_for_their_number_and_once_for_all_passes(spark):
+    rows, read = _counted_rows(spark)
+    models.fit_linear(rows)
+    assert read.value == 2 * 500
+
+
+def test_fits_that_share_their_rows_read_them_no_more_often_than_one(spark):
+    rows, read = _counted_rows(spark)
+    with models.TrainingRows(rows) as shared:
+        models.fit("linear_regression", shared)
+        models.fit("random_forest", shared, trees=2)
+        models.fit("gradient_boosting", shared, trees=1)
     assert read.value == 2 * 500
 
 
