@@ -217,8 +217,7 @@ def model_save_reload(spark: SparkSession, data_dir: str, work_dir: str | None =
     test = _side(spark, data_dir, "test")
     fresh = spark.newSession()
     parts = []
-    for name in models.MODEL_NAMES:
-        before = fitted_model(spark, data_dir, name)
+    for name, before in fitted_models(spark, data_dir).items():
         uri = os.path.join(work_dir, "models", f"{name}-{uuid.uuid4().hex}")
         models.save(before, uri)
         after = PipelineModel.read().session(fresh).load(uri)
