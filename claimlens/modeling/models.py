@@ -46,20 +46,20 @@ COMMON = {"featuresCol": "features_vec", "labelCol": schemas.LABEL, "predictionC
 class TrainingRows:
     """Training rows that several fits share.
 
-    They are read, dealt out and kept when the first fit asks for them, and their
-    bins are found once. Leaving the ``with`` block lets them go.
+    They are dealt out and kept as ``rows`` when the first fit asks for them, and
+    their bins are found once. Leaving the ``with`` block lets them go.
     """
 
     def __init__(self, train: DataFrame) -> None:
-        self._train = train
+        self.train = train
 
     @cached_property
     def rows(self) -> DataFrame:
-        return spread(self._train).persist()
+        return spread(self.train).persist()
 
     @cached_property
     def binner(self) -> Bucketizer:
-        return grid.binner(self.rows)
+        return grid.binner(self.rows if "rows" in vars(self) else self.train)
 
     def __enter__(self) -> TrainingRows:
         return self
@@ -86,9 +86,9 @@ def fit_random_forest(
 ) -> PipelineModel:
     """Bootstrap samples of all rows, every feature considered at each split, squared error."""
     with _shared(train) as kept:
-        binner = kept.binner
+        rows, binner = kept.rows, kept.binner
         shape = [len(splits) - 1 for splits in binner.getSplitsArray()]
-        binned = binner.transform(kept.rows)
+        binned = binner.transform(rows)
         return PipelineModel([binner, fit_forest(binned, grid.BIN_COLUMNS, schemas.LABEL, shape, trees, max_depth, SEED)])
 
 
@@ -121,8 +121,8 @@ def fit_gradient_boosting(
         **COMMON,
     )
     with _shared(train) as kept:
-        ensure_checkpoint_dir(kept.rows.sparkSession)
-        cells = assembler.transform(grid.cells(kept.binner.transform(kept.rows))).coalesce(CELL_PARTITIONS).persist()
+        ensure_checkpoint_dir(kept.train.sparkSession)
+        cells = assembler.transform(grid.cells(kept.binner.transform(kept.train))).coalesce(CELL_PARTITIONS).persist()
         try:
             return PipelineModel([kept.binner, assembler, boosting.fit(cells)])
         finally:
@@ -137,7 +137,7 @@ FITS = {
 
 
 def fit(name: str, train: DataFrame | TrainingRows, **params) -> PipelineModel:
-    """Fit the named model on ``train``; fits on the same ``TrainingRows`` read them once."""
+    """Fit the named model on ``train``; fits on the same ``TrainingRows`` deal them out once."""
     if name not in FITS:
         raise ValueError(f"unknown model {name!r}")
     return FITS[name](train, **params)
